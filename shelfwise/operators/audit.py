@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions import as_date, as_timestamp
+from shelfwise.functions import as_timestamp
 from shelfwise.operators.demand import daily_demand_all_dates
 
 AUDIT_COLUMNS = [
@@ -22,7 +22,7 @@ AUDIT_COLUMNS = [
 ]
 
 
-def demand_audit(inputs: DataFrame, date: str | _dt.date, run_ts: str | _dt.datetime) -> DataFrame:
+def demand_audit(inputs: DataFrame, run_ts: str | _dt.datetime) -> DataFrame:
     """One audit row per demanded SKU of the date; no cap on the count.
 
     ``inputs`` is the replenishment input frame (all demanded SKUs).
@@ -33,7 +33,7 @@ def demand_audit(inputs: DataFrame, date: str | _dt.date, run_ts: str | _dt.date
     """
     zero = F.lit(0).cast("bigint")
     return inputs.select(
-        as_date(date).alias("calculation_date"),
+        F.col("order_date").alias("calculation_date"),
         "sku_id",
         F.col("demand").alias("total_demand"),
         "available_stock",

@@ -45,3 +45,12 @@ def daily_demand(orders: DataFrame, date: str | _dt.date) -> DataFrame:
 def daily_demand_all_dates(orders: DataFrame) -> DataFrame:
     """Positive demand per (order_date, SKU) for every date at once."""
     return _demand(orders, ["order_date", "sku_id"]).select("order_date", "sku_id", "total_demand", "order_count")
+
+
+def demand_by_date(orders: DataFrame, first: str | _dt.date, last: str | _dt.date) -> DataFrame:
+    """Positive demand per (order_date, SKU) for an inclusive range of dates.
+
+    The range filter is pushed to the scan, so only those dates are read.
+    """
+    days = orders.where((F.col("order_date") >= as_date(first)) & (F.col("order_date") <= as_date(last)))
+    return daily_demand_all_dates(days)

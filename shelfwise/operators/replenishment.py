@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import as_date, as_timestamp, net_demand, order_quantity, uuid_from
 from shelfwise.operators.catalog import one_supplier_per_sku, primary_supplier_catalog
-from shelfwise.operators.demand import daily_demand
+from shelfwise.operators.demand import daily_demand, demand_by_date
 from shelfwise.operators.stock import stock_for_skus
 
 FORMULA = "max(0, demand + safety_stock - available_stock)"
@@ -47,18 +47,20 @@ def replenishment_inputs(
     catalog: DataFrame,
     stock: DataFrame,
     safety_stock: DataFrame | None,
-    date: str | _dt.date,
+    dates,
 ) -> DataFrame:
-    """Every demanded SKU of the date with resolved stock and its catalog row.
-
-    ``demand`` is a daily demand result, ``catalog`` one row per SKU and
-    ``stock`` the raw snapshot table.  ``evaluated`` marks SKUs with a
-    catalog row; net demand and the order quantity are computed here, once,
-    for order lines, decisions, the audit and the exceptions alike.  Every
-    input is aggregated by ``sku_id`` first, so the joins are co-partitioned.
+    """Every demanded (date, SKU) with resolved stock and its catalog row.
+
+    ``demand`` has ``order_date``, ``sku_id`` and ``total_demand``;
+    ``catalog`` is one row per SKU; ``stock`` is the raw snapshot table,
+    read for ``dates`` only (one date or an inclusive range), each date
+    using its own snapshot.  ``evaluated`` marks SKUs with a catalog row.
+    Net demand and the order quantity are computed here, once, for order
+    lines, decisions, the audit and the exceptions alike.  Every input is
+    aggregated by its key before the joins.
     """
-    d = demand.select("sku_id", F.col("total_demand").alias("demand"))
-    out = stock_for_skus(d, stock, safety_stock, date).join(catalog, "sku_id", "left")
+    d = demand.select("order_date", "sku_id", F.col("total_demand").alias("demand"))
+    out = stock_for_skus(d, stock, safety_stock, dates).join(catalog, "sku_id", "left")
     net = net_demand(F.col("demand"), F.col("available_stock"), F.col("reserved_stock"), F.col("safety_stock"))
     evaluated = F.col("supplier_id").isNotNull()
     return (
@@ -73,6 +75,25 @@ def replenishment_inputs(
     )
 
 
+def range_inputs(
+    orders: DataFrame,
+    stock: DataFrame,
+    products: DataFrame,
+    links: DataFrame,
+    suppliers: DataFrame,
+    safety_stock: DataFrame | None,
+    first: str | _dt.date,
+    last: str | _dt.date,
+) -> DataFrame:
+    """Replenishment inputs of every date in an inclusive range, in one plan.
+
+    Each date uses only its own order and stock rows and the same master
+    data; the result equals the union of single-day inputs.
+    """
+    catalog = one_supplier_per_sku(primary_supplier_catalog(products, links, suppliers))
+    return replenishment_inputs(demand_by_date(orders, first, last), catalog, stock, safety_stock, (first, last))
+
+
 def daily_inputs(
     orders: DataFrame,
     stock: DataFrame,
@@ -84,7 +105,8 @@ def daily_inputs(
 ) -> DataFrame:
     """Replenishment inputs of one date straight from the raw tables."""
     catalog = one_supplier_per_sku(primary_supplier_catalog(products, links, suppliers))
-    return replenishment_inputs(daily_demand(orders, date), catalog, stock, safety_stock, date)
+    demand = daily_demand(orders, date).withColumn("order_date", as_date(date))
+    return replenishment_inputs(demand, catalog, stock, safety_stock, date)
 
 
 def calculation_details() -> F.Column:
@@ -104,14 +126,18 @@ def calculation_details() -> F.Column:
     )
 
 
-def order_lines(inputs: DataFrame, date: str | _dt.date, run_ts: str | _dt.datetime) -> DataFrame:
-    """One priced purchase-order line per evaluated SKU with positive net demand."""
-    day = as_date(date)
+def order_lines(inputs: DataFrame, run_ts: str | _dt.datetime) -> DataFrame:
+    """One priced purchase-order line per evaluated (date, SKU) with positive net demand.
+
+    ``order_id`` is derived from (date, supplier, SKU) only, so retries and
+    reruns produce the same ids.
+    """
+    day = F.col("order_date")
     return (
         inputs.where(F.col("evaluated") & F.col("needs_order"))
         .select(
             uuid_from(day, F.col("supplier_id"), F.col("sku_id")).alias("order_id"),
-            day.alias("order_date"),
+            "order_date",
             "supplier_id",
             "supplier_name",
             "sku_id",

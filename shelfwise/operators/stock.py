@@ -61,21 +61,30 @@ def safety_levels(safety_stock: DataFrame) -> DataFrame:
     return safety_stock.groupBy("sku_id").agg(F.sum(F.col("safety_stock_level").cast("bigint")).alias("master_safety"))
 
 
-def snapshot_totals(stock: DataFrame, date: str | _dt.date) -> DataFrame:
-    """Per SKU of one file date: sums over usable rows (both quantities numeric).
+def _in_dates(col: str, date):
+    """Filter on a date column for one date or an inclusive (first, last) range."""
+    if isinstance(date, tuple):
+        return (F.col(col) >= as_date(date[0])) & (F.col(col) <= as_date(date[1]))
+    return F.col(col) == as_date(date)
 
-    Exact repeated rows count once.  ``usable_rows`` is 0 for a SKU whose rows
-    are all unusable; the sums are then null.
+
+def snapshot_totals(stock: DataFrame, date) -> DataFrame:
+    """Per (file date, SKU): sums over usable rows (both quantities numeric).
+
+    ``date`` is one date or an inclusive (first, last) range.  Exact
+    repeated rows count once.  ``usable_rows`` is 0 for a SKU whose rows are
+    all unusable; the sums are then null.
     """
-    day = stock.where((F.col("file_date") == as_date(date)) & _usable_sku()).select(*STOCK_TEXT_COLUMNS).distinct()
+    day = stock.where(_in_dates("file_date", date) & _usable_sku()).select("file_date", *STOCK_TEXT_COLUMNS).distinct()
     typed = day.select(
+        "file_date",
         "sku_id",
         "warehouse_id",
         whole_number("available_stock", "bigint").alias("a"),
         whole_number("reserved_stock", "bigint").alias("r"),
         whole_number("safety_stock", "bigint").alias("s"),
     ).withColumn("usable", F.col("a").isNotNull() & F.col("r").isNotNull())
-    return typed.groupBy("sku_id").agg(
+    return typed.groupBy("file_date", "sku_id").agg(
         F.count_if("usable").alias("usable_rows"),
         F.sum(F.when(F.col("usable"), F.col("a"))).alias("available_sum"),
         F.sum(F.when(F.col("usable"), F.col("r"))).alias("reserved_sum"),
@@ -108,34 +117,34 @@ def resolve_stock(df: DataFrame) -> DataFrame:
     )
 
 
+def _with_master_safety(df: DataFrame, safety_stock: DataFrame | None) -> DataFrame:
+    if safety_stock is None:
+        return df.withColumn("master_safety", F.lit(None).cast("bigint"))
+    return df.join(safety_levels(safety_stock), "sku_id", "left")
+
+
 def stock_per_sku_sum(stock: DataFrame, safety_stock: DataFrame | None, date: str | _dt.date) -> DataFrame:
     """One stock figure per SKU of the file date, summing all warehouses.
 
     Safety stock: the snapshot's safety cells of usable rows if any, else the
     master levels summed per SKU, else 10.
     """
-    totals = snapshot_totals(stock, date)
-    if safety_stock is not None:
-        totals = totals.join(safety_levels(safety_stock), "sku_id", "left")
-    else:
-        totals = totals.withColumn("master_safety", F.lit(None).cast("bigint"))
+    totals = _with_master_safety(snapshot_totals(stock, date), safety_stock)
     return resolve_stock(totals).select(
         "sku_id", "available_stock", "reserved_stock", "safety_stock", "stock_defaulted", "warehouses"
     )
 
 
-def stock_for_skus(skus: DataFrame, stock: DataFrame, safety_stock: DataFrame | None, date: str | _dt.date) -> DataFrame:
-    """Stock for a given set of SKUs (one column ``sku_id`` plus any others).
+def stock_for_skus(skus: DataFrame, stock: DataFrame, safety_stock: DataFrame | None, date) -> DataFrame:
+    """Stock for given (order_date, sku_id) rows, from the same date's snapshot.
 
     SKUs without a snapshot row still get a row with the defaults, which is
-    what ordering and the audit need.
+    what ordering and the audit need.  ``date`` bounds the snapshot scan to
+    the dates of ``skus`` (one date or an inclusive range).
     """
-    out = skus.join(snapshot_totals(stock, date), "sku_id", "left")
-    if safety_stock is not None:
-        out = out.join(safety_levels(safety_stock), "sku_id", "left")
-    else:
-        out = out.withColumn("master_safety", F.lit(None).cast("bigint"))
-    return resolve_stock(out)
+    totals = snapshot_totals(stock, date).withColumnRenamed("file_date", "order_date")
+    out = skus.join(totals, ["order_date", "sku_id"], "left")
+    return resolve_stock(_with_master_safety(out, safety_stock))
 
 
 def stock_per_sku_last(stock: DataFrame, date: str | _dt.date) -> DataFrame:

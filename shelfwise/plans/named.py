@@ -78,7 +78,7 @@ def primary_supplier_report(spark: SparkSession, root: str, n: int = 10) -> Data
 
 def order_lines(spark: SparkSession, root: str, date: str = DEFAULT_DATE, run_ts: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return replenishment.order_lines(_inputs(t, date), date, run_ts or run_timestamp(date))
+    return replenishment.order_lines(_inputs(t, date), run_ts or run_timestamp(date))
 
 
 def replenishment_decisions(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
@@ -91,7 +91,7 @@ def decision_counts(spark: SparkSession, root: str, date: str = DEFAULT_DATE) ->
 
 
 def demand_audit(spark: SparkSession, root: str, date: str = DEFAULT_DATE, run_ts: str | None = None) -> DataFrame:
-    return audit.demand_audit(_inputs(Tables(spark, root), date), date, run_ts or run_timestamp(date))
+    return audit.demand_audit(_inputs(Tables(spark, root), date), run_ts or run_timestamp(date))
 
 
 def demand_audit_top(
@@ -106,7 +106,7 @@ def demand_audit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replenishment_exceptions(spark: SparkSession, root: str, date: str = DEFAULT_DATE, run_ts: str | None = None) -> DataFrame:
-    return exceptions.replenishment_exceptions(_inputs(Tables(spark, root), date), date, run_ts or run_timestamp(date))
+    return exceptions.replenishment_exceptions(_inputs(Tables(spark, root), date), run_ts or run_timestamp(date))
 
 
 def run_summary(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
