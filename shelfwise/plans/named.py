@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import audit, catalog, checks, demand, exceptions, history, orders, profile, replenishment, reports, stock, summary
+from shelfwise.plans import daily
+from shelfwise.session import new_work_dir
+from shelfwise.sinks import supplier_files
 from shelfwise.tables import INPUT_TABLES, Tables
 
+# The range a backfill covers unless told otherwise.
+BACKFILL_FIRST = "2025-11-26"
+BACKFILL_LAST = "2025-12-08"
 # The day the reports and the daily run look at unless told otherwise.
 DEFAULT_DATE = "2025-12-02"
 # A day that the stored result tables already hold, for merges and reruns.
@@ -221,3 +227,54 @@ def misaligned_stock_rows(spark: SparkSession, root: str, date: str = DEFAULT_DA
 def result_store_health(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return checks.result_store_health({"supplier_orders": t.placed_orders, "demand_calculations": t.demand_history})
+
+
+def _store(spark: SparkSession, t: Tables) -> daily.ResultStore:
+    """A new result store in the shared folder, started from the stored results of ``t``."""
+    store = daily.ResultStore(spark, new_work_dir(spark, "replenishment-store"))
+    store.seed_history(t.placed_orders, t.demand_history)
+    return store
+
+
+def daily_replenishment_run(spark: SparkSession, root: str, date: str = DEFAULT_DATE, run_ts: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return daily.run_daily(t, _store(spark, t), date, run_ts or run_timestamp(date))
+
+
+def rerun_replenishment_day(spark: SparkSession, root: str, date: str = STORED_DATE, run_ts: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    store = _store(spark, t)
+    daily.run_daily(t, store, date, run_ts or run_timestamp(date))
+    return store.supplier_orders()
+
+
+BACKFILL_COLUMNS = [
+    "order_id", "order_date", "supplier_id", "sku_id", "demand", "available_stock", "reserved_stock",
+    "safety_stock", "net_demand", "order_quantity", "unit_price", "total_price", "calculated_at",
+]
+
+
+def backfill_replenishment_range(
+    spark: SparkSession, root: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST, run_ts: str | None = None
+) -> DataFrame:
+    t = Tables(spark, root)
+    return daily.backfill(t, _store(spark, t), first, last, run_ts or run_timestamp(first)).select(*BACKFILL_COLUMNS)
+
+
+def upsert_supplier_orders(spark: SparkSession, root: str, date: str = STORED_DATE, run_ts: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    ts = run_ts or run_timestamp(date)
+    lines = replenishment.order_lines(_inputs(t, date), ts)
+    return daily.upsert_supplier_orders(_store(spark, t), lines, date, ts)
+
+
+def upsert_demand_calculations(spark: SparkSession, root: str, date: str = STORED_DATE, run_ts: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    rows = audit.demand_audit(_inputs(t, date), run_ts or run_timestamp(date))
+    return daily.upsert_demand_calculations(_store(spark, t), rows, date)
+
+
+def supplier_csv_files(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
+    out = new_work_dir(spark, "supplier-csv")
+    supplier_files.write_supplier_csv(order_lines(spark, root, date), out, date)
+    return supplier_files.read_supplier_csv(spark, out, date)
