@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import audit, catalog, checks, demand, exceptions, history, orders, profile, replenishment, reports, stock, summary
-from shelfwise.plans import daily
+from shelfwise.plans import daily, ingest
+from shelfwise.sources import raw_orders
 from shelfwise.session import new_work_dir
 from shelfwise.sinks import supplier_files
 from shelfwise.tables import INPUT_TABLES, Tables
@@ -25,6 +26,8 @@ STORED_DATE = "2025-11-28"
 # A day for reading stored results back.
 READ_BACK_DATE = "2025-11-30"
 DEFAULT_STORE = "ST00000"
+# The day the raw upload files are for.
+UPLOAD_DATE = "2025-12-09"
 
 
 def run_timestamp(date: str) -> str:
@@ -278,3 +281,16 @@ def supplier_csv_files(spark: SparkSession, root: str, date: str = DEFAULT_DATE)
     out = new_work_dir(spark, "supplier-csv")
     supplier_files.write_supplier_csv(order_lines(spark, root, date), out, date)
     return supplier_files.read_supplier_csv(spark, out, date)
+
+
+def read_order_json_lines(spark: SparkSession, root: str) -> DataFrame:
+    return raw_orders.read_order_json_lines(Tables(spark, root).landing_files)
+
+
+def read_order_json_arrays(spark: SparkSession, root: str) -> DataFrame:
+    return raw_orders.read_order_json_arrays(Tables(spark, root).landing_files)
+
+
+def ingest_store_order_files(spark: SparkSession, root: str, date: str = UPLOAD_DATE) -> DataFrame:
+    zone = new_work_dir(spark, "order-zone")
+    return ingest.ingest_store_order_files(Tables(spark, root).landing_files, zone, date)

@@ -35,15 +35,15 @@ CSV_SCHEMA = (
     "BESOIN_NET bigint, QUANTITE_COMMANDEE bigint, TAILLE_PACK int, PRIX_UNITAIRE string, TOTAL string"
 )
 # Written and read with the same options, so names with commas, quotes,
-# accents, line breaks or edge spaces come back unchanged.
+# accents, line breaks or edge spaces come back unchanged.  Empty text is
+# written quoted ("") and null as nothing; the reader tells them apart by
+# using a null marker that never occurs in the files.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
     "encoding": "UTF-8",
 }
 
@@ -74,7 +74,7 @@ def read_supplier_csv(spark: SparkSession, root: str, date: str | _dt.date) -> D
     path = _date_dir(root, date)
     return (
         spark.read.schema(CSV_SCHEMA + ", supplier_id string")
-        .options(**{**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true", "enforceSchema": "false"})
+        .options(**{**CSV_OPTIONS, "multiLine": "true", "enforceSchema": "false", "nullValue": "\u0000"})
         .option("basePath", path)
         .csv(path)
         .select("supplier_id", *[h for h, _ in CSV_COLUMNS])

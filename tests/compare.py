@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import decimal
 import os
 from collections import Counter
@@ -13,11 +14,19 @@ TABLES = [
     "products", "suppliers", "product_supplier", "safety_stock", "store_orders",
     "stock_snapshots", "landing_files", "placed_orders", "demand_history",
 ]
-SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "shelfwise", "operators")
+PACKAGE_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "shelfwise")
+
+
+def reference_sql_files() -> dict[str, str]:
+    """Reference SQL files of the package, by query name."""
+    out = {}
+    for path in glob.glob(os.path.join(PACKAGE_DIR, "**", "*.sql"), recursive=True):
+        out[os.path.basename(path)[:-4]] = path
+    return out
 
 
 def reference_sql(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
+    with open(reference_sql_files()[name]) as f:
         return f.read()
 
 

@@ -1,15 +1,14 @@
 """Every named query with a reference SQL file must give the same rows as DuckDB."""
 
-import glob
 import os
 
 import pytest
 
 from shelfwise.plans import named
-from tests.compare import SQL_DIR, assert_same, reference_sql
+from tests.compare import assert_same, reference_sql, reference_sql_files
 from tests.conftest import data_dir
 
-NAMES = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(SQL_DIR, "*.sql")))
+NAMES = sorted(reference_sql_files())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
