@@ -14,7 +14,10 @@ from shelfwise.plans import daily, ingest
 from shelfwise.sources import raw_orders
 from shelfwise.session import new_work_dir
 from shelfwise.sinks import supplier_files
-from shelfwise.tables import INPUT_TABLES, Tables
+from shelfwise.streaming import demand as streaming_demand
+from shelfwise.streaming import ingest as streaming_ingest
+from shelfwise.streaming import stock as streaming_stock
+from shelfwise.tables import INPUT_TABLES, Tables, table_path
 
 # The range a backfill covers unless told otherwise.
 BACKFILL_FIRST = "2025-11-26"
@@ -294,3 +297,21 @@ def read_order_json_arrays(spark: SparkSession, root: str) -> DataFrame:
 def ingest_store_order_files(spark: SparkSession, root: str, date: str = UPLOAD_DATE) -> DataFrame:
     zone = new_work_dir(spark, "order-zone")
     return ingest.ingest_store_order_files(Tables(spark, root).landing_files, zone, date)
+
+
+def streaming_daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "streaming-demand")
+    streaming_demand.update_running_demand(spark, table_path(root, "store_orders"), f"{work}/out", f"{work}/checkpoint")
+    return streaming_demand.current_demand(spark, f"{work}/out").select("order_date", "sku_id", "total_demand", "order_count")
+
+
+def streaming_stock_latest(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "streaming-stock")
+    streaming_stock.update_latest_stock(spark, table_path(root, "stock_snapshots"), f"{work}/out", f"{work}/checkpoint")
+    return streaming_stock.current_stock(spark, f"{work}/out")
+
+
+def streaming_order_ingest(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "streaming-ingest")
+    streaming_ingest.land_order_files(spark, table_path(root, "landing_files"), f"{work}/out", f"{work}/checkpoint")
+    return streaming_ingest.landed_records(spark, f"{work}/out")
