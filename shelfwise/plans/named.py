@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import audit, catalog, checks, demand, exceptions, history, orders, profile, replenishment, reports, stock, summary
-from shelfwise.plans import daily, ingest
+from shelfwise.plans import daily, ingest, profiling, verify
 from shelfwise.sources import raw_orders
 from shelfwise.session import new_work_dir
 from shelfwise.sinks import supplier_files
@@ -315,3 +315,16 @@ def streaming_order_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "streaming-ingest")
     streaming_ingest.land_order_files(spark, table_path(root, "landing_files"), f"{work}/out", f"{work}/checkpoint")
     return streaming_ingest.landed_records(spark, f"{work}/out")
+
+
+def profile_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    shapes = {name: getattr(t, name) for name in INPUT_TABLES}
+    return profiling.profile_raw_zone(t.landing_files, t.store_orders, t.stock_snapshots, t.products, shapes)
+
+
+def verify_ingest(spark: SparkSession, root: str, date: str = UPLOAD_DATE) -> DataFrame:
+    t = Tables(spark, root)
+    zone = new_work_dir(spark, "order-zone")
+    ingest.ingest_store_order_files(t.landing_files, zone, date).collect()
+    return verify.verify_ingest(spark, t.landing_files, zone, root, date)
