@@ -4,7 +4,8 @@
 closing bracket.  Wrapping the text as ``[text,0]`` and as ``[0,text]`` and
 requiring exactly two elements both ways accepts the text only when it is one
 complete JSON value: a trailing comma, a second value, a stray bracket, a cut
-line or a blank line each break one of the two forms.
+line or a blank line each break one of the two forms.  Duplicate object
+keys are accepted, as RFC 8259 allows them.
 """
 
 from __future__ import annotations
@@ -14,13 +15,21 @@ from pyspark.sql import functions as F
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 _LEADING_SPACE = r"^[ \t\n\r]+"
+# A double-quoted JSON string, escapes included.
+_STRING = r'"(?:[^"\\]|\\.)*"'
 
 
 def is_json_value(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON value, surrounding white space allowed."""
+    """True when ``text`` is exactly one JSON value, surrounding white space allowed.
+
+    Spark's parser also takes single-quoted strings, which JSON does not
+    have; a quote character left once the double-quoted strings are removed
+    rejects the text.
+    """
     left = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     right = F.json_array_length(F.concat(F.lit("[0,"), text, F.lit("]")))
-    return F.coalesce((left == 2) & (right == 2), F.lit(False))
+    single_quoted = F.regexp_replace(text, _STRING, "").contains("'")
+    return F.coalesce((left == 2) & (right == 2) & ~single_quoted, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

@@ -88,6 +88,7 @@ def ingest_store_order_files(files: DataFrame, zone: str, date: str | _dt.date)
         landed.select(*LANDED_COLUMNS, "store_id")
         .repartition("store_id")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("store_id")
         .parquet(f"{zone.rstrip('/')}/orders/date={date}")
     )

@@ -1,7 +1,8 @@
 """Published purchase orders: one JSON document and one CSV file per supplier and date.
 
 Files live under ``<root>/order_date=D/supplier_id=S/``.  Each date folder
-is replaced as a whole, so a rerun without a supplier removes its files.
+is replaced as a whole (static overwrite, whatever the session's partition
+overwrite mode), so a rerun without a supplier removes its files.
 Rows are repartitioned by supplier first, so each supplier's lines sit in
 one task and each supplier gets exactly one file.
 """
@@ -66,7 +67,13 @@ def supplier_csv_rows(lines: DataFrame) -> DataFrame:
 def write_supplier_csv(lines: DataFrame, root: str, date: str | _dt.date) -> None:
     """Write one CSV per supplier for the date, lines sorted by SKU, replacing the date."""
     rows = supplier_csv_rows(lines).repartition("supplier_id").sortWithinPartitions("supplier_id", "SKU")
-    rows.write.mode("overwrite").partitionBy("supplier_id").options(**CSV_OPTIONS).csv(_date_dir(root, date))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("supplier_id")
+        .options(**CSV_OPTIONS)
+        .csv(_date_dir(root, date))
+    )
 
 
 def read_supplier_csv(spark: SparkSession, root: str, date: str | _dt.date) -> DataFrame:
@@ -86,7 +93,7 @@ def write_supplier_json(lines: DataFrame, root: str, date: str | _dt.date, run_t
     docs = supplier_documents(lines, run_ts)
     body = F.to_json(F.struct(*[F.col(c) for c in docs.columns]), {"ignoreNullFields": "false"})
     out = docs.select("supplier_id", body.alias("value")).repartition("supplier_id")
-    out.write.mode("overwrite").partitionBy("supplier_id").text(_date_dir(root, date))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("supplier_id").text(_date_dir(root, date))
 
 
 def read_supplier_json(spark: SparkSession, root: str, date: str | _dt.date, schema: str) -> DataFrame:
