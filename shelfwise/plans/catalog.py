@@ -61,22 +61,39 @@ def use_schema(spark: SparkSession, schema: str) -> str:
         return "default"
 
 
+def _same_place(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        return p.replace("file://", "").replace("file:", "").rstrip("/")
+
+    return norm(a) == norm(b)
+
+
+def _external_table(spark: SparkSession, name: str, spec: str, location: str) -> None:
+    """Create an external table unless it exists at the same location.
+
+    A table registered over another location is unregistered first;
+    dropping an external table only removes the catalog entry, never data.
+    """
+    if spark.catalog.tableExists(name):
+        loc = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").select("data_type").first()
+        if loc is not None and _same_place(loc[0], location):
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} {spec} LOCATION '{location}'")
+
+
 def register_catalog(spark: SparkSession, schema: str, orders_zone: str, stock_zone: str, master_root: str) -> DataFrame:
     """Register the eight names and sync partitions; returns (name, kind, row_count).
 
-    Registering twice changes nothing: tables are created only when absent,
-    views are replaced with the same text and partition sync is idempotent.
+    Registering twice changes nothing: tables are created only when absent
+    (or re-pointed when their folder moved), views are replaced with the
+    same text and partition sync is idempotent.
     """
     s = use_schema(spark, schema)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{s}`.orders_raw ({ORDERS_RAW_DDL}) "
-        f"USING parquet PARTITIONED BY (date, store_id) LOCATION '{orders_zone}'"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{s}`.stock_raw ({STOCK_RAW_DDL}) USING parquet PARTITIONED BY (date) LOCATION '{stock_zone}'"
-    )
+    _external_table(spark, f"`{s}`.orders_raw", f"({ORDERS_RAW_DDL}) USING parquet PARTITIONED BY (date, store_id)", orders_zone)
+    _external_table(spark, f"`{s}`.stock_raw", f"({STOCK_RAW_DDL}) USING parquet PARTITIONED BY (date)", stock_zone)
     for name in MASTER_TABLES:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{s}`.{name} USING parquet LOCATION '{table_path(master_root, name)}'")
+        _external_table(spark, f"`{s}`.{name}", "USING parquet", table_path(master_root, name))
     sync_partitions(spark, f"`{s}`.orders_raw")
     sync_partitions(spark, f"`{s}`.stock_raw")
     spark.sql(f"CREATE OR REPLACE VIEW `{s}`.orders_clean AS {ORDERS_CLEAN_SQL.replace('{schema}', f'`{s}`')}")
