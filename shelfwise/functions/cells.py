@@ -31,10 +31,15 @@ def whole_number(cell: str | Column, dtype: str = "int") -> Column:
 
 
 def order_timestamp(text: str | Column) -> Column:
-    """Order timestamp text as a zone-less timestamp, or null when malformed."""
+    """Order timestamp text as a zone-less timestamp, or null when malformed.
+
+    The pattern decides which spellings are accepted; the cast to
+    ``timestamp_ntz`` then reads 'T' or a space alike and ignores a
+    trailing 'Z', whatever the session time zone, and nulls impossible
+    dates such as month 13.
+    """
     t = _col(text)
-    normal = F.regexp_replace(F.regexp_replace(t, "Z$", ""), " ", "T")
-    return F.when(t.rlike(ORDER_TIMESTAMP), normal.try_cast("timestamp_ntz"))
+    return F.when(t.rlike(ORDER_TIMESTAMP), t.try_cast("timestamp_ntz"))
 
 
 def iso_date(text: str | Column) -> Column:

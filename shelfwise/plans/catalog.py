@@ -35,7 +35,7 @@ def _whole(col: str) -> str:
 ORDERS_CLEAN_SQL = f"""
 SELECT order_id, store_id, sku_id, quantity,
        CASE WHEN order_timestamp RLIKE '{ORDER_TIMESTAMP}'
-            THEN try_cast(replace(regexp_replace(order_timestamp, 'Z$', ''), ' ', 'T') AS TIMESTAMP_NTZ) END AS order_timestamp,
+            THEN try_cast(order_timestamp AS TIMESTAMP_NTZ) END AS order_timestamp,
        date AS order_date
 FROM {{schema}}.orders_raw
 WHERE sku_id IS NOT NULL
