@@ -18,17 +18,27 @@ LENGTH_LIMITS = {
     "safety_stock": {"sku_id": 50, "warehouse_id": 20},
 }
 
-# Stored forms of the result tables: column names in order, and the key.
+# Stored forms of the result tables: (column, type family) in order, and the key.
+# Type families: whole numbers may be stored as int or long, timestamps with or
+# without a zone.
 RESULT_TABLES = {
     "supplier_orders": (
-        ["order_date", "supplier_id", "order_id", "sku_id", "quantity", "status", "generated_at"],
+        [("order_date", "date"), ("supplier_id", "string"), ("order_id", "string"), ("sku_id", "string"),
+         ("quantity", "whole"), ("status", "string"), ("generated_at", "timestamp")],
         ["order_date", "supplier_id", "sku_id"],
     ),
     "demand_calculations": (
-        ["calculation_date", "sku_id", "total_demand", "available_stock", "net_demand", "final_order_quantity", "calculated_at"],
+        [("calculation_date", "date"), ("sku_id", "string"), ("total_demand", "whole"), ("available_stock", "whole"),
+         ("net_demand", "whole"), ("final_order_quantity", "whole"), ("calculated_at", "timestamp")],
         ["calculation_date", "sku_id"],
     ),
 }
+TYPE_FAMILIES = {
+    "date": {"date"},
+    "string": {"string"},
+    "whole": {"int", "bigint"},
+    "timestamp": {"timestamp", "timestamp_ntz"},
+}
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -185,7 +195,10 @@ def result_store_health(tables: dict[str, DataFrame | None]) -> DataFrame:
             rows.append((name, False, False, None, False))
             continue
         spark = df.sparkSession
-        structure = df.columns == columns
+        actual = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        structure = len(actual) == len(columns) and all(
+            name == want and dtype in TYPE_FAMILIES[family] for (name, dtype), (want, family) in zip(actual, columns)
+        )
         checked = df.agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_if(F.greatest(*[F.col(k).isNull() for k in key])).alias("null_keys"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,12 +181,15 @@ def run_range(
     resume: bool = True,
     fail_without_demand: bool = False,
     stored_orders: str = "replace",
+    parallel_dates: int = 4,
 ) -> list[str]:
     """Replenish every date of an inclusive range; returns the dates written.
 
     With ``resume`` dates already finished are skipped, so a stopped backfill
     continues from its first unfinished date.  Dates without positive demand
-    are skipped, or fail the run when ``fail_without_demand``.
+    are skipped, or fail the run when ``fail_without_demand``.  Up to
+    ``parallel_dates`` dates are published at once (their outputs are
+    disjoint and each holds its own lock); Spark runs their jobs side by side.
     """
     spark = tables.spark
     todo = [d for d in _dates(first, last) if not (resume and store.is_done(d))]
@@ -203,15 +207,15 @@ def run_range(
     staged, staged_path = stage(inputs, "replenishment-inputs")
     try:
         with_demand = {str(r["order_date"]) for r in staged.select("order_date").distinct().collect()}
-        written = []
-        for d in todo:
-            if d not in with_demand:
-                if fail_without_demand:
-                    raise NoDemandError(f"no SKU has positive demand on {d}")
-                log.warning("no positive demand on %s; date skipped", d)
-                continue
-            _publish(store, staged, d, run_ts, stored_orders)
-            written.append(d)
+        missing = [d for d in todo if d not in with_demand]
+        if missing and fail_without_demand:
+            raise NoDemandError(f"no SKU has positive demand on {', '.join(missing)}")
+        for d in missing:
+            log.warning("no positive demand on %s; date skipped", d)
+        written = [d for d in todo if d in with_demand]
+        with ThreadPoolExecutor(max_workers=max(1, parallel_dates)) as pool:
+            for d, _ in zip(written, pool.map(lambda day: _publish(store, staged, day, run_ts, stored_orders), written)):
+                log.info("published %s", d)
         return written
     finally:
         remove_own(spark, staged_path)
