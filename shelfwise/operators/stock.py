@@ -75,7 +75,14 @@ def snapshot_totals(stock: DataFrame, date) -> DataFrame:
     repeated rows count once.  ``usable_rows`` is 0 for a SKU whose rows are
     all unusable; the sums are then null.
     """
-    day = stock.where(_in_dates("file_date", date) & _usable_sku()).select("file_date", *STOCK_TEXT_COLUMNS).distinct()
+    # Hash the rows by (file date, SKU) once: the de-duplication and the
+    # per-SKU aggregate both run on that partitioning, one shuffle in all.
+    day = (
+        stock.where(_in_dates("file_date", date) & _usable_sku())
+        .select("file_date", *STOCK_TEXT_COLUMNS)
+        .repartition("file_date", "sku_id")
+        .distinct()
+    )
     typed = day.select(
         "file_date",
         "sku_id",
