@@ -85,6 +85,22 @@ def raw_zone_inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def raw_zone_files(spark, root: str) -> DataFrame:
+    """The same inventory straight from a ``date=D/store_id=S/`` folder tree.
+
+    Only file listings and sizes are read (the ``binaryFile`` source with the
+    content column pruned), never the bodies.
+    """
+    listing = (
+        spark.read.format("binaryFile").option("basePath", root).load(root).select("path", "length", "date", "store_id")
+    )
+    return listing.groupBy(F.col("date").cast("date").alias("order_date"), F.col("store_id").cast("string").alias("store_id")).agg(
+        F.lit(1).cast("bigint").alias("directories"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").cast("bigint").alias("bytes"),
+    )
+
+
 def _dups(df: DataFrame, table: str, cols: list[str], rule: str) -> DataFrame:
     value = F.concat_ws("|", *[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0])
     keyed = df.where(F.col(cols[0]).isNotNull()) if len(cols) == 1 else df

@@ -96,8 +96,7 @@ def scan_order_files(spark: SparkSession, root: str, layout: str = "auto") -> Da
     """
     raw = (
         spark.read.option("basePath", root)
-        .option("wholetext", True)
-        .text(root)
+        .text(root, wholetext=True)
         .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"), "date", "store_id")
     )
     if layout == "auto":
