@@ -232,6 +232,11 @@ def run_daily(
     leaves other dates untouched.
     """
     run_range(tables, store, date, date, run_ts, resume=False, fail_without_demand=True, stored_orders=stored_orders)
+    report = store.spark.read.option("basePath", store.path("run_summaries")).parquet(store.path("run_summaries"))
+    row = report.where(F.col("order_date") == as_date(date)).first()
+    if row is not None:
+        log.info("run %s: %s lines, %s suppliers, total %s, %s files", date, row["lines"], row["suppliers"],
+                 row["total_value"], row["files"])
     return store.order_lines(date)
 
 

@@ -14,6 +14,7 @@ from shelfwise.plans import daily, ingest, profiling, verify
 from shelfwise.sources import raw_orders
 from shelfwise.session import new_work_dir
 from shelfwise.sinks import supplier_files
+from shelfwise.sinks.tables import replace_date
 from shelfwise.streaming import demand as streaming_demand
 from shelfwise.streaming import ingest as streaming_ingest
 from shelfwise.streaming import stock as streaming_stock
@@ -184,8 +185,11 @@ def orders_for_store_day(spark: SparkSession, root: str, date: str = DEFAULT_DAT
 
 
 def order_line_quarantine(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
+    """Quarantined lines of the date, written to a quarantine table and read back."""
     t = Tables(spark, root)
-    return orders.order_line_quarantine(t.store_orders, t.products, date)
+    out = new_work_dir(spark, "order-quarantine")
+    replace_date(orders.order_line_quarantine(t.store_orders, t.products, date), out, "order_date", date)
+    return spark.read.option("basePath", out).parquet(out).select(*orders.ORDER_COLUMNS, "reasons")
 
 
 def late_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -328,3 +332,8 @@ def verify_ingest(spark: SparkSession, root: str, date: str = UPLOAD_DATE) -> Da
     zone = new_work_dir(spark, "order-zone")
     ingest.ingest_store_order_files(t.landing_files, zone, date).collect()
     return verify.verify_ingest(spark, t.landing_files, zone, root, date)
+
+
+def supplier_documents(spark: SparkSession, root: str, date: str = DEFAULT_DATE, run_ts: str | None = None) -> DataFrame:
+    ts = run_ts or run_timestamp(date)
+    return summary.supplier_documents(order_lines(spark, root, date, ts), ts)
