@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import as_date, whole_number
 
-# Estimates below this size are replaced by an exact distinct count; the
-# exact pass only touches the rows of such small groups.
-EXACT_BELOW = 1000
+# Groups estimated below this size get an exact distinct count, so true
+# counts under 100 are always exact: at rsd 0.01 an estimate for a true
+# count of 99 stays far below 120.  The exact pass only reads the rows of
+# such small groups.
+EXACT_BELOW = 120
 
 
 def warehouse_stock_profile(stock: DataFrame, date: str | _dt.date) -> DataFrame:
