@@ -1,4 +1,4 @@
--- approx_top_skus: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- approx_top_skus: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH totals AS (
   SELECT sku_id, CAST(sum(quantity) AS BIGINT) AS est_units
   FROM store_orders

@@ -1,4 +1,4 @@
--- daily_demand: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- daily_demand: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH demand AS (
   SELECT sku_id, CAST(sum(quantity) AS BIGINT) AS total_demand, CAST(count(*) AS BIGINT) AS order_count
   FROM store_orders

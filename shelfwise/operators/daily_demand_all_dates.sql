@@ -1,4 +1,4 @@
--- daily_demand_all_dates: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- daily_demand_all_dates: expected result in DuckDB SQL over the input tables, with the default parameters.
 SELECT order_date, sku_id, CAST(sum(quantity) AS BIGINT) AS total_demand, CAST(count(*) AS BIGINT) AS order_count
 FROM store_orders
 WHERE sku_id IS NOT NULL AND sku_id <> ''

@@ -1,4 +1,4 @@
--- demand_audit_reconciliation: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- demand_audit_reconciliation: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH recomputed AS (
   SELECT order_date, sku_id, sum(quantity) AS total
   FROM store_orders WHERE sku_id IS NOT NULL AND sku_id <> ''

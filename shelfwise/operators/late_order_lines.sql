@@ -1,4 +1,4 @@
--- late_order_lines: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- late_order_lines: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH t AS (
   SELECT order_date, order_id,
          CASE WHEN CAST(CASE WHEN regexp_full_match(order_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z?') THEN TRY_CAST(replace(regexp_replace(order_timestamp, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END AS DATE) < order_date

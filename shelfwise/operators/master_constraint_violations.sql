@@ -1,4 +1,4 @@
--- master_constraint_violations: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- master_constraint_violations: expected result in DuckDB SQL over the input tables, with the default parameters.
 SELECT 'products' AS table_name, 'sku_id' AS column_name, 'PK_DUPLICATE' AS rule, sku_id AS value, CAST(count(*) AS BIGINT) AS occurrences FROM products WHERE sku_id IS NOT NULL GROUP BY sku_id HAVING count(*) > 1
 UNION ALL
 SELECT 'products', 'sku_id', 'PK_NULL', NULL, CAST(count(*) AS BIGINT) FROM products WHERE sku_id IS NULL HAVING count(*) > 0

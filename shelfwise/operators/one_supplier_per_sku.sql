@@ -1,4 +1,4 @@
--- one_supplier_per_sku: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- one_supplier_per_sku: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH catalog AS (
   SELECT l.sku_id, l.supplier_id, p.product_name, s.supplier_name, p.unit_price,
          CAST(CASE WHEN p.pack_size >= 1 THEN p.pack_size ELSE 1 END AS INTEGER) AS pack_size,

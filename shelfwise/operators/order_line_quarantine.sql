@@ -1,4 +1,4 @@
--- order_line_quarantine: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- order_line_quarantine: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH day AS (
   SELECT o.*, o.sku_id IN (SELECT sku_id FROM products WHERE sku_id IS NOT NULL) AS known
   FROM store_orders o WHERE o.order_date = DATE '2025-12-02'

@@ -1,4 +1,4 @@
--- result_store_health: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- result_store_health: expected result in DuckDB SQL over the input tables, with the default parameters.
 SELECT 'supplier_orders' AS table_name, true AS "exists",
        (SELECT string_agg(column_name, ',' ORDER BY ordinal_position) FROM information_schema.columns WHERE table_name = 'placed_orders')
          = 'order_date,supplier_id,order_id,sku_id,quantity,status,generated_at' AS structure_ok,

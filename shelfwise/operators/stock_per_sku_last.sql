@@ -1,4 +1,4 @@
--- stock_per_sku_last: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- stock_per_sku_last: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH day AS (
   SELECT * FROM stock_snapshots
   WHERE file_date = DATE '2025-12-02' AND sku_id IS NOT NULL AND sku_id <> ''

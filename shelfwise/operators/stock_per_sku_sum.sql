@@ -1,4 +1,4 @@
--- stock_per_sku_sum: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- stock_per_sku_sum: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH stock_day AS (
   SELECT DISTINCT snapshot_date, warehouse_id, sku_id, available_stock, reserved_stock, safety_stock
   FROM stock_snapshots

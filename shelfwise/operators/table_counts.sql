@@ -1,4 +1,4 @@
--- table_counts: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- table_counts: expected result in DuckDB SQL over the input tables, with the default parameters.
 SELECT 'orders_raw' AS name, CAST(count(*) AS BIGINT) AS row_count FROM store_orders
 UNION ALL SELECT 'orders_raw_date', CAST(count(*) AS BIGINT) FROM store_orders WHERE order_date = DATE '2025-12-02'
 UNION ALL SELECT 'orders_raw_date_store', CAST(count(*) AS BIGINT) FROM store_orders WHERE order_date = DATE '2025-12-02' AND store_id = 'ST00000'

@@ -1,4 +1,4 @@
--- table_shape: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- table_shape: expected result in DuckDB SQL over the input tables, with the default parameters.
 SELECT 'store_orders' AS table_name, (SELECT CAST(count(*) AS BIGINT) FROM store_orders) AS row_count,
        (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'store_orders') AS column_count,
        (SELECT string_agg(column_name, ',' ORDER BY ordinal_position) FROM information_schema.columns WHERE table_name = 'store_orders') AS column_names

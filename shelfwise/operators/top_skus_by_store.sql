@@ -1,4 +1,4 @@
--- top_skus_by_store: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- top_skus_by_store: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH totals AS (
   SELECT store_id, sku_id, CAST(sum(quantity) AS BIGINT) AS total_quantity
   FROM store_orders

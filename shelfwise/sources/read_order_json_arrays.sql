@@ -1,4 +1,4 @@
--- read_order_json_arrays: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- read_order_json_arrays: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH files AS (
   SELECT file_id, store_id, order_date, CAST(json_extract(body, '$[*]') AS VARCHAR[]) AS elements
   FROM landing_files

@@ -1,4 +1,4 @@
--- read_order_json_lines: reference result in DuckDB SQL over the input tables, with the default parameters.
+-- read_order_json_lines: expected result in DuckDB SQL over the input tables, with the default parameters.
 WITH files AS (
   SELECT file_id, store_id, order_date, CASE WHEN body = '' THEN [] ELSE string_split(regexp_replace(body, '\n$', ''), chr(10)) END AS pieces
   FROM landing_files WHERE layout = 'lines'
