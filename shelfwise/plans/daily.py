@@ -145,31 +145,44 @@ def _dates(first, last) -> list[str]:
     return [str(a + _dt.timedelta(days=i)) for i in range((b - a).days + 1)]
 
 
-def _publish(store: ResultStore, staged: DataFrame, date: str, run_ts, stored_orders: str) -> DataFrame:
-    """Write every output of one date from the staged inputs; returns its summary."""
+def _publish(store: ResultStore, staged: DataFrame, date: str, run_ts, stored_orders: str) -> None:
+    """Write every output of one date from the staged inputs.
+
+    The order lines are written first; the other outputs only read them or
+    the staged inputs and go to disjoint folders, so they are written side
+    by side.  The finished-date marker comes last.
+    """
     spark = store.spark
     day_inputs = staged.where(F.col("order_date") == as_date(date))
     lines = replenishment.order_lines(day_inputs, run_ts)
     with date_lock(spark, store.path("_runs/locks"), date):
         replace_date(lines, store.path("order_lines"), "order_date", date)
         written = store.order_lines(date)
-        supplier_files.write_supplier_json(written, store.path("supplier_json"), date, run_ts)
-        supplier_files.write_supplier_csv(written, store.path("supplier_csv"), date)
-        new_orders = supplier_order_rows(written, run_ts)
-        if stored_orders == "merge":
-            merge_date(new_orders, store.path("supplier_orders"), "order_date", date,
-                       ["order_date", "supplier_id", "sku_id"], SUPPLIER_ORDERS_SCHEMA)
-        else:
-            replace_date(new_orders.select(*[f.name for f in SUPPLIER_ORDERS_SCHEMA.fields]),
-                         store.path("supplier_orders"), "order_date", date)
-        audit_rows = audit.demand_audit(day_inputs, run_ts)
-        replace_date(audit_rows.select(*[f.name for f in DEMAND_CALCULATIONS_SCHEMA.fields]),
-                     store.path("demand_calculations"), "calculation_date", date)
-        replace_date(exceptions.replenishment_exceptions(day_inputs, run_ts), store.path("exceptions"), "date", date)
-        run = summary.run_summary(written, date)
-        replace_date(run, store.path("run_summaries"), "order_date", date)
+
+        def orders_table() -> None:
+            new_orders = supplier_order_rows(written, run_ts)
+            if stored_orders == "merge":
+                merge_date(new_orders, store.path("supplier_orders"), "order_date", date,
+                           ["order_date", "supplier_id", "sku_id"], SUPPLIER_ORDERS_SCHEMA)
+            else:
+                replace_date(new_orders.select(*[f.name for f in SUPPLIER_ORDERS_SCHEMA.fields]),
+                             store.path("supplier_orders"), "order_date", date)
+
+        steps = [
+            lambda: supplier_files.write_supplier_json(written, store.path("supplier_json"), date, run_ts),
+            lambda: supplier_files.write_supplier_csv(written, store.path("supplier_csv"), date),
+            orders_table,
+            lambda: replace_date(
+                audit.demand_audit(day_inputs, run_ts).select(*[f.name for f in DEMAND_CALCULATIONS_SCHEMA.fields]),
+                store.path("demand_calculations"), "calculation_date", date,
+            ),
+            lambda: replace_date(exceptions.replenishment_exceptions(day_inputs, run_ts), store.path("exceptions"), "date", date),
+            lambda: replace_date(summary.run_summary(written, date), store.path("run_summaries"), "order_date", date),
+        ]
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            for f in [pool.submit(step) for step in steps]:
+                f.result()
         write_marker(spark, store.path(f"_runs/done/date={date}"), str(run_ts))
-    return run
 
 
 def run_range(
