@@ -27,3 +27,16 @@ def test_no_python_in_any_report_plan(spark):
                  "read_order_json_arrays", "top_skus_by_store", "approx_distinct_skus_per_warehouse"):
         plan = _plan(getattr(named, name)(spark, root))
         assert "EvalPython" not in plan and "InPandas" not in plan, name
+
+
+def test_range_inputs_scan_orders_once(spark):
+    from shelfwise.operators import replenishment
+    from shelfwise.tables import Tables
+
+    t = Tables(spark, os.path.join(data_dir(), "sf0.01"))
+    inputs = replenishment.range_inputs(t.store_orders, t.stock_snapshots, t.products, t.product_supplier,
+                                        t.suppliers, t.safety_stock, "2025-11-26", "2025-12-08")
+    plan = inputs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("store_orders.parquet") == 1
+    # both the order and the stock scan carry the range as data filters
+    assert plan.count(">= 2025-11-26)") >= 2 and plan.count("<= 2025-12-08)") >= 2
