@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,14 +30,16 @@ def build_session(app_name: str = "shelfwise", master: str | None = None, conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Lineage cuts, streaming checkpoints and job state go there, never to a
-    machine-local temporary folder.  The setting must be present.
+    Lineage cuts, streaming checkpoints and job state go there.  On a
+    cluster the setting must be present; only a local-mode session without
+    it gets a fresh temporary folder, set on the session for later calls.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their state")
+        d = tempfile.mkdtemp(prefix="shelfwise-")
+        spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
