@@ -191,16 +191,41 @@ def _compared(pieces: DataFrame, reach: int, earlier: bool) -> DataFrame:
     return pieces.withColumn("cell", F.pmod(F.xxhash64("piece"), F.lit(cells))).groupBy("cell").applyInArrow(compare, RUNS)
 
 
-def _counted(pieces: DataFrame, reach: int, earlier: bool) -> DataFrame:
-    """The same for anchors with too many different surroundings for one task: equal passages are counted instead."""
-    passages = pieces.selectExpr(
-        "row_key", "at", "piece", "around", "middle", "length(left) as before", "concat(left, right) as text",
-        f"explode(sequence(0, least(length(left), greatest(length(left) + length(right) - {reach}, 0)))) as i",
-    ).where(f"length(text) >= i + {reach}").selectExpr("struct(row_key, at) as place", "piece", "around", "i - before as start", f"sha2(concat(middle, substring(text, i + 1, {reach})), 256) as passage")
-    shared = passages.groupBy("piece", "start", "passage").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    found = passages.join(shared, ["piece", "start", "passage"])
-    found = found.where("place > first") if earlier else found
-    return found.groupBy("piece", "around").agg(F.collect_list(F.expr("struct(cast(start as int) as low, cast(start as int) as high)")).alias("runs"))
+def _halved(pieces: DataFrame, reach: int, earlier: bool) -> DataFrame:
+    """The same for anchors with too many different surroundings for one task.
+
+    The range of starts around the anchor is halved again and again.  At each
+    step a surrounding has a core, which every passage of the range holds, and
+    an extent, which all of them make up.  Equal extents repeat as a whole and
+    one of them goes on for all; a surrounding whose core no other extent
+    shares is settled.  So each step moves a surrounding once or twice, and
+    the number of steps is the logarithm of the range.
+    """
+    found = pieces.select("piece", "around").limit(0).selectExpr("piece", "around", "0 as low", "0 as high")
+    alive = pieces.selectExpr("piece", "around", "struct(row_key, at) as place", "middle", "concat(left, right) as text", "length(left) as before", f"-{reach} as a", "0 as b")
+    while not alive.isEmpty():
+        ranged = alive.withColumns({"low": F.expr("greatest(a, -before)"), "high": F.expr(f"least(b, length(text) - {reach} - before)")}).where("low <= high")
+        keyed = ranged.withColumns(
+            {
+                "core": F.expr(f"concat(middle, substring(text, b + before + 1, a + {reach} - b))"),
+                "extent": F.expr(f"substring(text, low + before + 1, high + {reach} - low)"),
+            }
+        )
+        group = ["piece", "a", "core", "low", "high", "extent"]
+        extents = saved(keyed.groupBy(*group).agg(F.count("*").alias("n"), F.min(F.struct("place", "around", "middle", "text", "before", "b")).alias("one")), "extents")
+        same = keyed.join(extents.where("n > 1").select(*group, F.col("one.place").alias("first")), group)
+        same = same.where("place != first") if earlier else same
+        found = found.union(saved(same.select("piece", "around", "low", "high"), "found"))
+        shared = extents.groupBy("piece", "a", "core").count().where("count > 1").drop("count")
+        alive = saved(
+            extents.where("a < one.b")
+            .join(shared, ["piece", "a", "core"])
+            .selectExpr("piece", "one.*", "a", "(a + one.b - 1) div 2 as middle_start")
+            .selectExpr("piece", "around", "place", "middle", "text", "before", "explode(array(struct(a, int(middle_start) as b), struct(int(middle_start + 1) as a, b))) as half")
+            .selectExpr("piece", "around", "place", "middle", "text", "before", "half.a", "half.b"),
+            "halves",
+        )
+    return found.groupBy("piece", "around").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
 
 
 def _without(docs: DataFrame, length: int) -> DataFrame:
@@ -259,13 +284,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep: str = "first", anch
     kinds = groups.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = groups.join(kinds, "piece").selectExpr("first.row_key", "first.at", "piece", "around", f"kinds > {GROUP_PIECES} as many")
     pieces = saved(_surroundings(keyed.select("row_key", "text"), wanted, length, anchor), "pieces")
-    starts = _compared(pieces.where("not many"), reach, earlier).union(_counted(pieces.where("many"), reach, earlier))
+    starts = _compared(pieces.where("not many"), reach, earlier).union(_halved(pieces.where("many"), reach, earlier))
     # Where all surroundings of an anchor repeat, so do all passages around it.
     whole = repeated.join(groups.where("n > 1").select("piece", "around", "first"), ["piece", "around"])
-    partly = repeated.join(starts, ["piece", "around"])
-    if earlier:
-        whole = whole.where("struct(row_key, at) != first")
-        partly = groups.join(starts, ["piece", "around"]).selectExpr("first.row_key", "first.at", "runs")
+    whole = whole.where("struct(row_key, at) != first") if earlier else whole
+    partly = groups.where("true" if earlier else "n = 1").join(starts, ["piece", "around"]).selectExpr("first.row_key", "first.at", "runs")
     spans = whole.selectExpr("row_key", f"at - {reach} as low", "at as high").union(
         partly.select("row_key", "at", F.explode("runs").alias("run")).selectExpr("row_key", "at + run.low", "at + run.high")
     )
