@@ -61,23 +61,21 @@ def shard_documents(docs: DataFrame, shards: int = 16, dimensions: dict[str, str
     if total is None:
         return rows.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     heavy = total / shards / HEAVY_PART
-    weights = rows.groupBy("point").agg(F.sum("size").alias("w"), *[F.min(n).alias(n) for n in names])
-    weights = weights.withColumn("parts", F.ceil(F.col("w") / heavy).cast("int"))
+    weights = rows.groupBy("point").agg(F.sum("size").alias("w"), F.count("*").alias("copies"), *[F.min(n).alias(n) for n in names])
+    weights = weights.withColumn("parts", F.least(F.ceil(F.col("w") / heavy), "copies").cast("int"))
     points = (
         weights.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("point", "part", "parts", (F.col("w") / F.col("parts")).alias("w"), *names)
         .withColumn("tie", F.xxhash64("point", "part").bitwiseAND((1 << 16) - 1))
     )
     leaf = _cut_points(points, names, shards)
-    single = leaf.where("parts = 1").select("point", "shard")
-    spread = leaf.where("parts > 1")
-    placed = (
-        rows.join(single.withColumnRenamed("shard", "one"), "point", "left")
-        .withColumn("part", F.pmod(F.xxhash64("row"), F.lit(1 << 30)))
-        .join(spread.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("part", "shard"))).alias("many")), "point", "left")
-        .select("row", "doc_id", "size", "text_crc32", F.coalesce("one", F.expr("many[int(part % size(many))].shard")).alias("shard"))
-    )
-    return _with_slots(saved(placed, "shard-placed"))
+    whole = rows.join(leaf.where("parts = 1").select("point", "shard"), "point")
+    # Copies of a heavy text are dealt to its parts in turn.
+    spread = _numbered(rows.join(leaf.where("parts > 1").select("point", "parts").distinct(), "point"), "point").withColumn("part", F.expr("int(slot % parts)"))
+    dealt = spread.join(leaf.select("point", "part", "shard"), ["point", "part"])
+    columns = ["row", "doc_id", "size", "text_crc32", "shard"]
+    placed = saved(whole.select(*columns).union(dealt.select(*columns)), "shard-placed")
+    return _numbered(placed, "shard").select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def _key(dimension: str, lo: float, hi: float) -> F.Column:
@@ -146,13 +144,13 @@ def _cut_points(points: DataFrame, names: list[str], shards: int) -> DataFrame:
     return points
 
 
-def _with_slots(placed: DataFrame) -> DataFrame:
-    """Numbers the rows of each shard from 0, in ranges of bounded size instead of one task per shard."""
-    ranges = max(1, math.ceil(placed.count() / ROWS_PER_RANGE))
-    dealt = placed.withColumn("range", F.pmod(F.xxhash64("row"), F.lit(ranges)).cast("int"))
-    before = dealt.groupBy("shard", "range").count().selectExpr("shard", "range", "sum(count) over (partition by shard order by range) - count as before")
-    numbered = dealt.selectExpr("*", "row_number() over (partition by shard, range order by row) - 1 as place")
-    return numbered.join(before, ["shard", "range"]).selectExpr("doc_id", "size", "text_crc32", "shard", "cast(before + place as bigint) as slot")
+def _numbered(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` with a slot, counted from 0 in each group, in ranges of bounded size instead of one task per group."""
+    ranges = max(1, math.ceil(rows.count() / ROWS_PER_RANGE))
+    dealt = rows.withColumn("range", F.pmod(F.xxhash64("row"), F.lit(ranges)).cast("int"))
+    before = dealt.groupBy(group, "range").count().selectExpr(group, "range", f"sum(count) over (partition by {group} order by range) - count as before")
+    numbered = dealt.selectExpr("*", f"row_number() over (partition by {group}, range order by row) - 1 as place")
+    return numbered.join(before, [group, "range"]).withColumn("slot", F.expr("cast(before + place as bigint)")).drop("range", "before", "place")
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
