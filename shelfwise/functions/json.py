@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 _LEADING_SPACE = r"^[ \t\n\r]+"
-# A double-quoted JSON string, escapes included.
-_STRING = r'"(?:[^"\\]|\\.)*"'
+# A double-quoted JSON string: escapes included, no raw control character.  The
+# possessive repeats keep the match free of recursion at any length.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
 
 
 def is_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one JSON value, surrounding white space allowed.
 
     Spark's parser also takes single-quoted strings, which JSON does not
-    have; a quote character left once the double-quoted strings are removed
-    rejects the text.
+    have, and raw control characters inside strings; a quote character left
+    once the proper strings are removed rejects the text.
     """
     left = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     right = F.json_array_length(F.concat(F.lit("[0,"), text, F.lit("]")))
-    single_quoted = F.regexp_replace(text, _STRING, "").contains("'")
-    return F.coalesce((left == 2) & (right == 2) & ~single_quoted, F.lit(False))
+    odd_quotes = F.regexp_replace(text, _STRING, "").rlike("[\"']")
+    return F.coalesce((left == 2) & (right == 2) & ~odd_quotes, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

@@ -53,10 +53,11 @@ def demand_audit_reconciliation(history: DataFrame, orders: DataFrame) -> DataFr
     """Stored audit demand against demand recomputed from the order lines.
 
     Demand is recomputed for every date in one aggregate, then joined on
-    (date, SKU); only dates the history holds are scanned.
+    (date, SKU).  The scan is bounded by the first and last date the history
+    holds, so order lines are summed where they are read, before any shuffle.
     """
-    dates = history.select("calculation_date").distinct()
-    lines = orders.join(dates.withColumnRenamed("calculation_date", "order_date"), "order_date", "left_semi")
+    first, last = history.agg(F.min("calculation_date"), F.max("calculation_date")).first()
+    lines = orders.where(F.col("order_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     recomputed = daily_demand_all_dates(lines).select(
         F.col("order_date").alias("calculation_date"), "sku_id", F.col("total_demand").alias("recomputed_demand")
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import as_date, is_json_value
@@ -42,16 +43,17 @@ TYPE_FAMILIES = {
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each file body: (file_id, path, line_no, line).
+    """One row per line of each file body: the file's other columns, line_no and line.
 
     Lines are the pieces between newline characters; the empty piece after a
     final newline is not a line.  The split runs in the task that holds the
     file, and the exploded lines flow on as ordinary rows.
     """
-    body = F.regexp_replace(F.col("body"), r"\n$", "")
+    body = F.regexp_replace(F.col("body"), r"\n\z", "")
     pieces = F.when(F.col("body") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return files.select("file_id", "path", F.posexplode(pieces).alias("pos", "line")).select(
-        "file_id", "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    others = [c for c in files.columns if c != "body"]
+    return files.select(*others, F.posexplode(pieces).alias("pos", "line")).select(
+        *others, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )
 
 
@@ -197,41 +199,29 @@ def misaligned_stock_rows(stock: DataFrame, date: str | _dt.date) -> DataFrame:
     )
 
 
-def result_store_health(tables: dict[str, DataFrame | None]) -> DataFrame:
+def result_store_health(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
     """Per result table: present, expected structure, row count and key integrity.
 
     ``tables`` maps each result table name to its DataFrame, or None when it
-    is absent.  Integer and long columns are both accepted.
+    is absent.  Integer and long columns are both accepted.  Keys are checked
+    only where the key columns exist; a table without them has no sound key.
     """
-    spark = None
-    rows = []
+    parts = []
     for name, (columns, key) in RESULT_TABLES.items():
         df = tables.get(name)
-        if df is None:
-            rows.append((name, False, False, None, False))
-            continue
-        spark = df.sparkSession
-        actual = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        actual = [] if df is None else [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
         structure = len(actual) == len(columns) and all(
             name == want and dtype in TYPE_FAMILIES[family] for (name, dtype), (want, family) in zip(actual, columns)
         )
-        checked = df.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if(F.greatest(*[F.col(k).isNull() for k in key])).alias("null_keys"),
-            F.count_distinct(F.struct(*key)).alias("distinct_keys"),
-        ).select(
-            F.lit(name).alias("table_name"),
-            F.lit(True).alias("exists"),
-            F.lit(structure).alias("structure_ok"),
-            "row_count",
-            ((F.col("null_keys") == 0) & (F.col("distinct_keys") == F.col("row_count"))).alias("key_ok"),
+        counts = F.count(F.lit(1)).alias("row_count")
+        if df is None:
+            checked = spark.range(1).select(F.lit(None).cast("bigint").alias("row_count"), F.lit(False).alias("key_ok"))
+        elif set(key) <= set(df.columns):
+            nulls = F.count_if(F.greatest(*[F.col(k).isNull() for k in key]))
+            checked = df.agg(counts, ((nulls == 0) & (F.count_distinct(F.struct(*key)) == F.count(F.lit(1)))).alias("key_ok"))
+        else:
+            checked = df.agg(counts).withColumn("key_ok", F.lit(False))
+        parts.append(
+            checked.select(F.lit(name).alias("table_name"), F.lit(df is not None).alias("exists"), F.lit(structure).alias("structure_ok"), "row_count", "key_ok")
         )
-        rows.append(checked)
-    out = None
-    for r in rows:
-        if isinstance(r, tuple):
-            if spark is None:
-                raise ValueError("at least one result table must be given")
-            r = spark.createDataFrame([r], "table_name string, exists boolean, structure_ok boolean, row_count bigint, key_ok boolean")
-        out = r if out is None else out.unionByName(r)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)

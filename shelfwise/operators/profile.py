@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import as_date, whole_number
 
-# Groups estimated below this size get an exact distinct count, so true
-# counts under 100 are always exact: at rsd 0.01 an estimate for a true
-# count of 99 stays far below 120.  The exact pass only reads the rows of
-# such small groups.
-EXACT_BELOW = 120
-
 
 def warehouse_stock_profile(stock: DataFrame, date: str | _dt.date) -> DataFrame:
     """Per warehouse on a file date: distinct SKUs, total available, total reserved."""
@@ -56,35 +50,15 @@ def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def approx_distinct_skus_per_warehouse(stock: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct SKUs per (file date, warehouse), exact for small groups.
+def approx_distinct_skus_per_warehouse(stock: DataFrame) -> DataFrame:
+    """Distinct SKUs per (file date, warehouse), exact for every group.
 
-    HyperLogLog++ sketches are merged map-side, so the main pass shuffles one
-    sketch per group and task.  Groups whose estimate is small get an exact
-    distinct count from a second pass restricted to those groups.
+    Rows are first counted per SKU, which shrinks them map-side and spreads a
+    large warehouse over all tasks; the SKUs are then counted per group.
     """
-    sku = F.when(F.col("sku_id") != "", F.col("sku_id"))
     keys = ["file_date", "warehouse_id"]
-    est = stock.groupBy(*keys).agg(
-        F.approx_count_distinct(sku, rsd).alias("estimate"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    small = est.where(F.col("estimate") < EXACT_BELOW).select(*keys)
-    exact = (
-        stock.join(small, keys, "left_semi")
-        .select(*keys, sku.alias("sku"))
-        .where(F.col("sku").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count_distinct("sku").alias("exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys,
-        F.when(F.col("estimate") < EXACT_BELOW, F.coalesce("exact", F.lit(0)))
-        .otherwise(F.col("estimate"))
-        .cast("bigint")
-        .alias("distinct_skus"),
-        "rows",
-    )
+    per_sku = stock.groupBy(*keys, F.when(F.col("sku_id") != "", F.col("sku_id")).alias("sku")).agg(F.count(F.lit(1)).alias("n"))
+    return per_sku.groupBy(*keys).agg(F.count("sku").alias("distinct_skus"), F.sum("n").alias("rows"))
 
 
 def approx_top_skus(orders: DataFrame, n: int = 20) -> DataFrame:

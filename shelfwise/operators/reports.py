@@ -48,7 +48,9 @@ def top_skus_by_store(orders: DataFrame, date: str | _dt.date, n: int = 10) -> D
 
 def stock_by_category(stock: DataFrame, products: DataFrame, date: str | _dt.date) -> DataFrame:
     """Available and reserved stock per category on a snapshot date, largest first."""
-    clean = stock_clean(stock).where(F.col("stock_date") == as_date(date))
+    # The text filter is the same one in a form that reaches the scan.
+    day = stock.where(F.col("snapshot_date") == as_date(date).cast("string"))
+    clean = stock_clean(day).where(F.col("stock_date") == as_date(date))
     per_sku = clean.groupBy("sku_id").agg(
         F.sum(F.col("available_stock").cast("bigint")).alias("a"),
         F.sum(F.col("reserved_stock").cast("bigint")).alias("r"),

@@ -38,9 +38,7 @@ def classify_lines(files: DataFrame) -> DataFrame:
     space) or ``rejected`` (anything else).  Record fields are filled for
     records only.
     """
-    lines = file_lines(files.where(F.col("layout") == "lines").select("file_id", "path", "body")).join(
-        files.select("file_id", "order_date", "store_id"), "file_id"
-    )
+    lines = file_lines(files.where(F.col("layout") == "lines").select("file_id", "path", "order_date", "store_id", "body"))
     kind = (
         F.when(is_json_object(F.col("line")), F.lit("record"))
         .when(F.trim(F.regexp_replace("line", r"[\t\r]", " ")) == "", F.lit("blank"))
@@ -69,7 +67,7 @@ def array_files(files: DataFrame) -> DataFrame:
     """
     arr = files.where(F.col("layout") == "array")
     elements = F.from_json("body", "array<string>")
-    all_objects = F.forall(elements, lambda e: F.coalesce(F.ltrim(e).startswith("{"), F.lit(False)))
+    all_objects = F.forall(elements, is_json_object)
     ok = is_json_array(F.col("body")) & F.coalesce(all_objects, F.lit(False))
     return arr.withColumn("elements", F.when(ok, elements)).withColumn("accepted", ok)
 

@@ -55,7 +55,7 @@ def running_demand(orders: DataFrame) -> DataFrame:
     )
 
 
-def update_running_demand(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def update_running_demand(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1000) -> None:
     """Fold every order file that arrived under ``source`` into the running demand."""
     use_rocksdb_state(spark)
     stream = spark.readStream.schema(ORDER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(spark, source))

@@ -41,7 +41,7 @@ def _land_batch(out: str):
     return land
 
 
-def land_order_files(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def land_order_files(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1000) -> None:
     """Land every file row that arrived under ``source`` since the last run."""
     stream = spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(spark, source))
     run_until_caught_up(stream.writeStream.foreachBatch(_land_batch(out)), checkpoint)

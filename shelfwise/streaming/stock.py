@@ -43,7 +43,7 @@ def latest_stock(stock: DataFrame) -> DataFrame:
     )
 
 
-def update_latest_stock(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def update_latest_stock(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1000) -> None:
     """Fold every snapshot file that arrived under ``source`` into the latest stock."""
     use_rocksdb_state(spark)
     stream = spark.readStream.schema(STOCK_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(spark, source))
