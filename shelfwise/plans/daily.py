@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from shelfwise.functions import as_date
 from shelfwise.operators import audit, catalog, exceptions, replenishment, summary
 from shelfwise.sinks import supplier_files
-from shelfwise.sinks.storage import date_lock, exists, remove_own, write_marker
+from shelfwise.sinks.storage import date_lock, exists, read_marker, remove_own, write_marker
 from shelfwise.sinks.tables import merge_date, read_partitioned, replace_date, seed, stage
 from shelfwise.tables import Tables
 
@@ -124,7 +124,11 @@ class ResultStore:
         )
 
     def is_done(self, date) -> bool:
-        return exists(self.spark, self.path(f"_runs/done/date={date}"))
+        """Whether the last run of the date finished; a run that stopped half way counts as none."""
+        return (read_marker(self.spark, self.done_path(date)) or "").startswith("finished")
+
+    def done_path(self, date) -> str:
+        return self.path(f"_runs/done/date={date}")
 
 
 def supplier_order_rows(lines: DataFrame, run_ts) -> DataFrame:
@@ -150,12 +154,14 @@ def _publish(store: ResultStore, staged: DataFrame, date: str, run_ts, stored_or
 
     The order lines are written first; the other outputs only read them or
     the staged inputs and go to disjoint folders, so they are written side
-    by side.  The finished-date marker comes last.
+    by side.  The date's marker says from the first write on that the run has
+    started, and at the end that it finished.
     """
     spark = store.spark
     day_inputs = staged.where(F.col("order_date") == as_date(date))
     lines = replenishment.order_lines(day_inputs, run_ts)
     with date_lock(spark, store.path("_runs/locks"), date):
+        write_marker(spark, store.done_path(date), f"started {run_ts}")
         replace_date(lines, store.path("order_lines"), "order_date", date)
         written = store.order_lines(date)
 
@@ -182,7 +188,7 @@ def _publish(store: ResultStore, staged: DataFrame, date: str, run_ts, stored_or
         with ThreadPoolExecutor(max_workers=len(steps)) as pool:
             for f in [pool.submit(step) for step in steps]:
                 f.result()
-        write_marker(spark, store.path(f"_runs/done/date={date}"), str(run_ts))
+        write_marker(spark, store.done_path(date), f"finished {run_ts}")
 
 
 def run_range(
@@ -267,13 +273,15 @@ def backfill(tables: Tables, store: ResultStore, first, last, run_ts, resume: bo
 
 def upsert_supplier_orders(store: ResultStore, lines: DataFrame, date, run_ts) -> DataFrame:
     """Merge a date's order lines into the stored supplier orders by (date, supplier, SKU)."""
-    merge_date(supplier_order_rows(lines, run_ts), store.path("supplier_orders"), "order_date", date,
-               ["order_date", "supplier_id", "sku_id"], SUPPLIER_ORDERS_SCHEMA)
+    with date_lock(store.spark, store.path("_runs/locks"), str(date)):
+        merge_date(supplier_order_rows(lines, run_ts), store.path("supplier_orders"), "order_date", date,
+                   ["order_date", "supplier_id", "sku_id"], SUPPLIER_ORDERS_SCHEMA)
     return store.supplier_orders()
 
 
 def upsert_demand_calculations(store: ResultStore, audit_rows: DataFrame, date) -> DataFrame:
     """Merge a date's demand audit into the stored demand calculations by (date, SKU)."""
-    merge_date(audit_rows, store.path("demand_calculations"), "calculation_date", date,
-               ["calculation_date", "sku_id"], DEMAND_CALCULATIONS_SCHEMA)
+    with date_lock(store.spark, store.path("_runs/locks"), str(date)):
+        merge_date(audit_rows, store.path("demand_calculations"), "calculation_date", date,
+                   ["calculation_date", "sku_id"], DEMAND_CALCULATIONS_SCHEMA)
     return store.demand_calculations()

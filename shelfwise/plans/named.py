@@ -14,11 +14,12 @@ from shelfwise.plans import daily, ingest, profiling, verify
 from shelfwise.sources import raw_orders
 from shelfwise.session import new_work_dir
 from shelfwise.sinks import supplier_files
+from shelfwise.sinks.storage import exists
 from shelfwise.sinks.tables import replace_date
 from shelfwise.streaming import demand as streaming_demand
 from shelfwise.streaming import ingest as streaming_ingest
 from shelfwise.streaming import stock as streaming_stock
-from shelfwise.tables import INPUT_TABLES, Tables, table_path
+from shelfwise.tables import DEMAND_HISTORY, INPUT_TABLES, PLACED_ORDERS, Tables, read_table, table_path
 
 # The range a backfill covers unless told otherwise.
 BACKFILL_FIRST = "2025-11-26"
@@ -235,8 +236,9 @@ def misaligned_stock_rows(spark: SparkSession, root: str, date: str = DEFAULT_DA
 
 
 def result_store_health(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return checks.result_store_health({"supplier_orders": t.placed_orders, "demand_calculations": t.demand_history})
+    stored = {"supplier_orders": PLACED_ORDERS, "demand_calculations": DEMAND_HISTORY}
+    present = {name: read_table(spark, root, table) if exists(spark, table_path(root, table)) else None for name, table in stored.items()}
+    return checks.result_store_health(spark, present)
 
 
 def _store(spark: SparkSession, t: Tables) -> daily.ResultStore:

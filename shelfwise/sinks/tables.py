@@ -57,9 +57,7 @@ def replace_date(rows: DataFrame, path: str, date_col: str, date: str | _dt.date
     spark = rows.sparkSession
     cols = [c for c in rows.columns if c != date_col]
     staged, staged_path = stage(rows.select(*cols), "stage-" + path.rstrip("/").split("/")[-1])
-    staged.coalesce(max(1, min(staged.rdd.getNumPartitions(), 64))).write.mode("overwrite").parquet(
-        partition_path(path, date_col, date)
-    )
+    staged.write.mode("overwrite").parquet(partition_path(path, date_col, date))
     if not keep_staged:
         remove_own(spark, staged_path)
 
@@ -81,6 +79,7 @@ def merge_date(
     spark = new_rows.sparkSession
     day = F.lit(str(date)).cast("date")
     old = read_partitioned(spark, path, schema).where(F.col(date_col) == day) if exists(spark, path) else None
-    new = new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    new, new_path = stage(new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), "merge-rows")
     merged = new if old is None else old.join(new.select(*keys), keys, "left_anti").unionByName(new)
     replace_date(merged, path, date_col, date)
+    remove_own(spark, new_path)
