@@ -56,17 +56,24 @@ class LanguageModel:
         return (x @ self.weights) / np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
 
 
-def fit_kernel_ridge(held: np.ndarray, languages: list[str], landmarks: int, ridge: float = 0.1) -> LanguageModel:
-    """One-versus-rest ridge regression in the span of the first ``landmarks`` texts of each language."""
+def normalised(bits: np.ndarray) -> np.ndarray:
+    """Rows of packed n-gram bits as vectors of length 1."""
+    x = np.unpackbits(bits, axis=1).astype(np.float32)
+    return x / np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
+
+
+def fit_kernel_ridge(bits: np.ndarray, languages: list[str], landmarks: int, ridge: float = 0.1) -> LanguageModel:
+    """One-versus-rest ridge regression in the span of the first ``landmarks`` texts of each language.
+
+    Texts stay packed and are unpacked a few at a time, so memory follows the landmarks.
+    """
     names = sorted(set(languages))
     y = np.array([[name == lang for name in names] for lang in languages], np.float64)
-    x = held.astype(np.float32)
-    x /= np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
-    chosen = np.concatenate([np.flatnonzero(y[:, k])[:landmarks] for k in range(len(names))])
-    marks = x[chosen]
-    k_nm, k_mm = (x @ marks.T).astype(np.float64), (marks @ marks.T).astype(np.float64)
-    system = k_nm.T @ k_nm + ridge * k_mm + 1e-6 * np.eye(len(chosen))
-    return LanguageModel(names, (marks.T @ np.linalg.solve(system, k_nm.T @ y)).astype(np.float32))
+    marks = normalised(bits[np.concatenate([np.flatnonzero(y[:, k])[:landmarks] for k in range(len(names))])])
+    k_nm = np.concatenate([normalised(bits[i : i + 128]) @ marks.T for i in range(0, len(bits), 128)]).astype(np.float64)
+    k_mm = (marks @ marks.T).astype(np.float64)
+    system = k_nm.T @ k_nm + ridge * k_mm + 1e-6 * np.eye(len(marks))
+    return LanguageModel(names, marks.T @ np.linalg.solve(system, k_nm.T @ y).astype(np.float32))
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 600, landmarks: int = 150) -> LanguageModel | None:
@@ -88,8 +95,8 @@ def train_language_model(labelled: DataFrame, per_language: int = 600, landmarks
     rows = sorted(sample.select("lang", "place", "text").mapInArrow(features, "lang string, place int, bits binary").collect(), key=lambda r: (r["lang"], r["place"]))
     if not rows:
         return None
-    held = np.unpackbits(np.frombuffer(b"".join(bytes(r["bits"]) for r in rows), np.uint8).reshape(len(rows), -1), axis=1)
-    return fit_kernel_ridge(held, [r["lang"] for r in rows], landmarks)
+    packed = np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8).reshape(len(rows), -1)
+    return fit_kernel_ridge(packed, [r["lang"] for r in rows], landmarks)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
