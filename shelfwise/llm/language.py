@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from shelfwise.llm.store import id_fold
+from shelfwise.llm.store import bounded_sample, id_fold
 from shelfwise.llm.textbytes import blocks, lowered, text_buffer
 from shelfwise.tables import read_table
 
@@ -83,8 +83,8 @@ def train_language_model(labelled: DataFrame, per_language: int = 600, landmarks
     however long the texts are.  Rows without text or language are not used;
     without any usable row the result is None.
     """
-    rank = "row_number() over (partition by lang order by xxhash64(doc_id), doc_id, xxhash64(text))"
-    sample = labelled.where("text is not null and lang is not null").selectExpr("lang", "text", f"{rank} as place").where(f"place <= {per_language}")
+    usable = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    sample = bounded_sample(usable, "lang", per_language)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.store import id_fold
+from shelfwise.llm.store import bounded_sample, id_fold
 from shelfwise.llm.textbytes import MULTIPLIER, blocks, lowered, mask_of, mixed, text_buffer, words_of
 from shelfwise.tables import read_table
 
@@ -156,8 +156,8 @@ def train_toxicity_model(labelled: DataFrame, per_label: int = 4000) -> Toxicity
     Only beginnings seen three times or more, under a stem that leans to toxic
     texts, come to the driver.  Rows without text or label are not used.
     """
-    rank = "row_number() over (partition by toxic order by xxhash64(doc_id), doc_id, xxhash64(text)) as place"
-    sample = labelled.where("text is not null and toxic in (0, 1)").selectExpr("text", "toxic", rank).where(f"place <= {per_label}").select("text", "toxic").persist()
+    usable = labelled.select("doc_id", "text", "toxic").where("text is not null and toxic in (0, 1)")
+    sample = bounded_sample(usable, "toxic", per_label).select("text", "toxic").persist()
     counts = _word_counts(sample).persist()
     all_toxic, all_clean = counts.where(f"length = {SHORTEST}").agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
