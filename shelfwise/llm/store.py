@@ -30,13 +30,13 @@ def id_fold(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def bounded_sample(rows: DataFrame, group: str, size: int) -> DataFrame:
-    """Up to ``size`` rows of each value of ``group``, chosen by a hash of id and text.
+def bounded_sample(rows: DataFrame, group: str, size: int, by: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+    """Up to ``size`` rows of each value of ``group``, chosen by a hash of the columns ``by``.
 
     About three times as many rows as needed pass a hash threshold where they
     are read, so what is ranked does not grow with the table.
     """
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    draw = F.pmod(F.xxhash64(*by), F.lit(1 << 30))
     counts = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
     likely = rows.withColumn("draw", draw).join(F.broadcast(counts), group).where(F.col("draw") / (1 << 30) * F.col("group_rows") < 3 * size)
     rank = F.expr(f"row_number() over (partition by {group} order by draw, doc_id)")

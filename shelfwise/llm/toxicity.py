@@ -148,16 +148,20 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("length", "key", "parent").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def train_toxicity_model(labelled: DataFrame, per_label: int = 4000) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> ToxicityModel:
     """A model from up to ``per_label`` toxic and as many clean texts, chosen by a hash of their ids.
 
+    The labels (doc_id, toxic) are sampled before they meet the texts, so the
+    broadcast side has 2 * ``per_label`` rows at most and no text is shuffled.
+
     A word beginning's share of toxic uses has a Dirichlet prior centred on the
     share of the beginning one byte shorter, so rare words lean on their stem.
     Only beginnings seen three times or more, under a stem that leans to toxic
     texts, come to the driver.  Rows without text or label are not used.
     """
-    usable = labelled.select("doc_id", "text", "toxic").where("text is not null and toxic in (0, 1)")
-    sample = bounded_sample(usable, "toxic", per_label).select("text", "toxic").persist()
+    usable = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)")
+    chosen = bounded_sample(usable, "toxic", per_label, by=("doc_id",)).select("doc_id", "toxic")
+    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic").persist()
     counts = _word_counts(sample).persist()
     all_toxic, all_clean = counts.where(f"length = {SHORTEST}").agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
@@ -236,7 +240,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").selectExpr("doc_id", "cast(toxic as int) as toxic").where("toxic is not null")
     fold = id_fold(F.col("doc_id"))
-    model = train_toxicity_model(docs.join(labels, "doc_id").where(fold != 0))
+    model = train_toxicity_model(docs, labels.where(fold != 0))
     return score_toxicity(docs, model).select(
         "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages"
     )

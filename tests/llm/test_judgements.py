@@ -58,7 +58,7 @@ def test_maximal_segments_against_the_definition():
 
 def test_toxicity_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", 1), (None, "a word", 1)], "doc_id long, text string, toxic int")
-    model = toxicity.train_toxicity_model(docs)
+    model = toxicity.train_toxicity_model(docs, docs)
     assert [(r["score"], r["passages"]) for r in toxicity.score_toxicity(docs, model).collect()] == [(0.0, [])] * 3
 
 
