@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -16,19 +17,38 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of Unicode white space that are too long for the split pattern, which backtracks over them.
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+WHOLE = r"(?s).+"
 TAILS_PER_GROUP = 2048
 END_ID = 0
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 @functools.lru_cache(maxsize=2)
-def load_ranks(path: str):
-    """The byte-level BPE tokenizer whose ranks the file lists."""
+def load_ranks(path: str, pattern: str = SPLIT_PATTERN):
+    """The byte-level BPE tokenizer whose ranks the file lists; ``pattern`` cuts a text into the pieces it merges."""
     import tiktoken
 
     with open(path, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(ranks_path: str, text: str) -> np.ndarray:
+    """The ids of a text of any length.
+
+    A very long run of white space is encoded by itself.  Its last character
+    goes to what follows, as the split pattern would have it.
+    """
+    tokenizer = load_ranks(ranks_path)
+    ids, at = [], 0
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids.append(tokenizer.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+        ids.append(load_ranks(ranks_path, WHOLE).encode_to_numpy(text[run.start() : end], disallowed_special=()))
+        at = end
+    return np.concatenate([*ids, tokenizer.encode_to_numpy(text[at:], disallowed_special=())])
 
 
 def attention_cost(length: float, sequence: int) -> float:
@@ -82,7 +102,6 @@ def pack_documents(docs: DataFrame, ranks_path: str, sequence: int = 1024) -> Da
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_ranks(ranks_path)
         next_id = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
         tails: list[tuple] = []
@@ -103,7 +122,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, sequence: int = 1024) -> Da
 
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(tokenizer.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(token_ids(ranks_path, text.as_py() or ""), END_ID).astype("<u4")
                 full = len(ids) // sequence * sequence
                 for start in range(0, full, sequence):
                     rows.append((doc, start, sequence, zlib.crc32(ids[start : start + sequence].tobytes()), len(ids), next_id, 0))

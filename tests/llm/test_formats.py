@@ -49,6 +49,13 @@ def test_packed_ids_come_back(spark):
     assert len(sequences) == math.ceil(sum(sequences.values()) / 1024)
 
 
+def test_long_white_space_is_cut_like_short():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in (" " * 20000, "x" + " " * 20000 + "word", "\n " * 9000 + "\tword " + "\u3000" * 10001 + "!"):
+        assert packing.token_ids(packing.default_ranks(), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(packing.token_ids(packing.default_ranks(), " " * 4_000_000 + "a")) == 4_000_000
+
+
 def test_balance_evens_out_cost():
     lengths = np.random.default_rng(1).integers(1, 1024, 500).tolist()
     cost = {}
