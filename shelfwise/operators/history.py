@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import as_date
@@ -50,3 +50,28 @@ def order_change_set(placed: DataFrame, lines: DataFrame, date: str | _dt.date)
         .otherwise(F.lit("SAME"))
     )
     return j.select("supplier_id", "sku_id", change.alias("change"), "old_quantity", "new_quantity")
+
+
+def exception_history(stored: DataFrame, history: DataFrame) -> DataFrame:
+    """Stored exceptions per run date and type, with their share of the audited SKUs.
+
+    Run dates are those with exceptions or an audit.  Every type has a row on
+    every run date, so a clean run differs from a day without a run.
+    ``change`` compares with the previous run date.
+    """
+    audited = history.groupBy(F.col("calculation_date").alias("date")).agg(F.count_distinct("sku_id").alias("audited_skus"))
+    found = stored.groupBy("date", "exception_type").agg(F.count("*").alias("exceptions"), F.count_distinct("sku_id").alias("skus"))
+    dates = found.select("date").union(audited.select("date")).where("date is not null").distinct()
+    types = found.select("exception_type").where("exception_type is not null").distinct()
+    previous = F.lag("exceptions").over(Window.partitionBy("exception_type").orderBy("date"))
+    return (
+        dates.crossJoin(types)
+        .join(found, ["date", "exception_type"], "left")
+        .join(audited, "date", "left")
+        .fillna(0, ["exceptions", "skus", "audited_skus"])
+        .select(
+            "date", "exception_type", "exceptions", "skus", "audited_skus",
+            F.try_divide("skus", "audited_skus").alias("share"),
+            (F.col("exceptions") - previous).alias("change"),
+        )
+    )

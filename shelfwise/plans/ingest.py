@@ -86,7 +86,7 @@ def ingest_store_order_files(files: DataFrame, zone: str, date: str | _dt.date)
         raise NothingLandedError(f"no order record of {date} could be landed")
     (
         landed.select(*LANDED_COLUMNS, "store_id")
-        .repartition("store_id")
+        .hint("rebalance", F.col("store_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("store_id")

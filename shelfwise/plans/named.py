@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import audit, catalog, checks, demand, exceptions, history, orders, profile, replenishment, reports, stock, summary
-from shelfwise.plans import daily, ingest, profiling, verify
+from shelfwise.operators import audit, catalog, checks, demand, exceptions, history, orders, outlook, profile, replenishment, reports, stock, summary
+from shelfwise.plans import daily, ingest, profiling, raw_day, verify
 from shelfwise.sources import raw_orders
+from shelfwise.sources import stock_files as raw_stock
 from shelfwise.session import new_work_dir
 from shelfwise.sinks import supplier_files
 from shelfwise.sinks.storage import exists
@@ -339,3 +340,40 @@ def verify_ingest(spark: SparkSession, root: str, date: str = UPLOAD_DATE) -> Da
 def supplier_documents(spark: SparkSession, root: str, date: str = DEFAULT_DATE, run_ts: str | None = None) -> DataFrame:
     ts = run_ts or run_timestamp(date)
     return summary.supplier_documents(order_lines(spark, root, date, ts), ts)
+
+
+def read_stock_files(spark: SparkSession, root: str) -> DataFrame:
+    return raw_stock.read_stock_files(Tables(spark, root).stock_files)
+
+
+def stock_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return raw_stock.stock_file_arrivals(t.stock_files, t.safety_stock)
+
+
+def warehouse_stock_below_safety(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return outlook.warehouse_stock_below_safety(t.stock_snapshots, t.safety_stock)
+
+
+def stockout_before_delivery(spark: SparkSession, root: str, date: str = BACKFILL_LAST) -> DataFrame:
+    t = Tables(spark, root)
+    return outlook.stockout_before_delivery(
+        t.store_orders, t.stock_snapshots, t.safety_stock, t.products, t.product_supplier, t.suppliers, date
+    )
+
+
+def supplier_lead_time_calendar(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return outlook.supplier_lead_time_calendar(t.placed_orders, t.product_supplier)
+
+
+def exception_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.exception_history(t.stored_exceptions, t.demand_history)
+
+
+def daily_run_from_raw_files(spark: SparkSession, root: str, date: str = UPLOAD_DATE, run_ts: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    store = daily.ResultStore(spark, new_work_dir(spark, "raw-day"))
+    return raw_day.run_from_files(t.landing_files, t.stock_files, t, store, date, run_ts or run_timestamp(date))

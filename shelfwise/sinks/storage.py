@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files in a folder; none when there is no such folder."""
+    fs, p = _fs(spark, path)
+    return {f.getPath().getName() for f in fs.listStatus(p)} if fs.exists(p) else set()
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file."""
     fs, p = _fs(spark, path)

@@ -2,8 +2,7 @@
 
 A table is Parquet partitioned by its date column (``<path>/<col>=D/``).
 Changing date D rewrites that one partition and leaves every other date
-untouched.  Rows are first written to a staging folder and the partition is
-then replaced from there, so the job never overwrites a path it reads.
+untouched.  The partition is replaced when its new files are complete.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.functions import as_date
 from shelfwise.session import new_work_dir
-from shelfwise.sinks.storage import exists, remove_own
+from shelfwise.sinks.storage import exists, file_names, remove_own
 
 
 def partition_path(path: str, date_col: str, date) -> str:
@@ -28,11 +28,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def seed(df: DataFrame, path: str, date_col: str) -> bool:
-    """Write ``df`` as a new partitioned table unless the table exists already."""
+    """Write ``df`` as a new partitioned table unless the table exists already.
+
+    Rows are gathered by date, and a large date is split over several tasks.
+    """
     spark = df.sparkSession
     if exists(spark, path):
         return False
-    df.repartition(date_col).write.partitionBy(date_col).mode("errorifexists").parquet(path)
+    df.hint("rebalance", F.col(date_col)).write.partitionBy(date_col).mode("errorifexists").parquet(path)
     return True
 
 
@@ -48,18 +51,21 @@ def stage(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(path), path
 
 
-def replace_date(rows: DataFrame, path: str, date_col: str, date: str | _dt.date, keep_staged: bool = False) -> None:
+def replace_date(rows: DataFrame, path: str, date_col: str, date: str | _dt.date) -> None:
     """Make partition ``date`` hold exactly ``rows`` (which must all be of that date).
 
-    An empty ``rows`` leaves an empty partition, so stale rows of an earlier
-    run never survive a rerun.
+    The new files are written beside the table and take the partition's place
+    when all are complete, so a run that stops half way leaves the old rows
+    and ``rows`` may be read from the partition itself.  Without any row the
+    partition becomes empty, so stale rows of an earlier run never survive.
     """
     spark = rows.sparkSession
-    cols = [c for c in rows.columns if c != date_col]
-    staged, staged_path = stage(rows.select(*cols), "stage-" + path.rstrip("/").split("/")[-1])
-    staged.write.mode("overwrite").parquet(partition_path(path, date_col, date))
-    if not keep_staged:
-        remove_own(spark, staged_path)
+    folder = partition_path(path, date_col, date)
+    before = file_names(spark, folder)
+    dated = rows.withColumn(date_col, as_date(date))
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
+    if file_names(spark, folder) == before:
+        rows.drop(date_col).where("false").write.mode("overwrite").parquet(folder)
 
 
 def merge_date(

@@ -1,18 +1,14 @@
-"""CSV readers for stock snapshots and master data, with explicit schemas.
+"""CSV readers for master data, with explicit schemas.
 
 Schemas bind by position in Spark's CSV reader, so ``enforceSchema`` is off:
 a file whose header does not match the schema fails the read instead of
-silently shifting columns.  A bad cell inside a well-formed file becomes
-null (stock cells are read as text and typed afterwards).
+silently shifting columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-STOCK_SCHEMA = "snapshot_date string, warehouse_id string, sku_id string, available_stock string, reserved_stock string"
-STOCK_WITH_SAFETY_SCHEMA = STOCK_SCHEMA + ", safety_stock string"
 MASTER_SCHEMAS = {
     "products": "sku_id string, product_name string, category string, unit_price decimal(10,2), pack_size int, "
     "min_order_quantity int",
@@ -31,20 +27,6 @@ READ_OPTIONS = {
 }
 
 
-def scan_stock_csv(spark: SparkSession, root: str, with_safety: bool = False) -> DataFrame:
-    """Warehouse snapshot files under ``root/date=D/``; ``file_date`` from the folder.
-
-    Pick ``with_safety`` to match the files' header: both forms exist and
-    a mismatch raises rather than shifting the columns.
-    """
-    schema = (STOCK_WITH_SAFETY_SCHEMA if with_safety else STOCK_SCHEMA) + ", date date"
-    df = spark.read.schema(schema).options(**READ_OPTIONS).option("basePath", root).csv(root)
-    out = df.withColumnRenamed("date", "file_date")
-    if not with_safety:
-        out = out.withColumn("safety_stock", F.lit(None).cast("string"))
-    return out.select("snapshot_date", "warehouse_id", "sku_id", "available_stock", "reserved_stock", "safety_stock", "file_date")
-
-
 def scan_master_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One master table from CSV files with a header, typed by its schema."""
     return spark.read.schema(MASTER_SCHEMAS[table]).options(**READ_OPTIONS).csv(path)

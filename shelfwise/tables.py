@@ -42,3 +42,9 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+    def with_frames(self, **frames: DataFrame) -> Tables:
+        """The same tables, with some of them given as DataFrames."""
+        out = Tables(self.spark, self.root)
+        out.__dict__.update(frames)
+        return out

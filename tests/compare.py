@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "products", "suppliers", "product_supplier", "safety_stock", "store_orders",
-    "stock_snapshots", "landing_files", "placed_orders", "demand_history",
+    "stock_snapshots", "landing_files", "placed_orders", "demand_history", "stored_exceptions", "stock_files",
 ]
 PACKAGE_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "shelfwise")
 

@@ -5,9 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import daily
+from shelfwise.operators import outlook
+from shelfwise.plans import daily, ingest, raw_day
 from shelfwise.session import new_work_dir
 from shelfwise.sinks import supplier_files
+from shelfwise.sinks.tables import replace_date
 from shelfwise.tables import Tables
 from tests.fixtures import base_rows, write_tables
 
@@ -113,3 +115,50 @@ def test_upserts_apply_twice_unchanged(spark, folder):
     keys = [(r["order_date"], r["supplier_id"], r["sku_id"]) for r in once]
     assert len(keys) == len(set(keys))
     assert any(r["sku_id"] == "SKU9" for r in once)  # unmatched stored rows stay
+
+
+def test_day_from_raw_files(spark, folder):
+    # made-up upload files: two stores' orders (one line cut in half) and one warehouse's stock
+    t = Tables(spark, folder)
+    orders = spark.createDataFrame(
+        [
+            (1, "a", "ST1", "lines", '{"order_id": "A", "sku_id": "SKU1", "quantity": 40}\n{"order_id": "B", "sku'),
+            (2, "b", "ST2", "array", '[{"order_id": "C", "sku_id": "SKU1", "quantity": "20"}, {"order_id": "D", "sku_id": "SKU2", "quantity": 1}]'),
+        ],
+        "file_id long, path string, store_id string, layout string, body string",
+    ).withColumn("order_date", F.lit(D).cast("date"))
+    header = "snapshot_date,warehouse_id,sku_id,available_stock,reserved_stock"
+    stock = spark.createDataFrame([(f"{header}\n{D},WH01,SKU1,30,5\n",)], "body string").withColumn("file_date", F.lit(D).cast("date"))
+    full = _store(spark, t)
+    lines = raw_day.run_from_files(orders, stock, t, full, D, TS).collect()
+    # demand 40 + 20, stock 30 - 5, safety 10 -> net 45 -> packs of 6 -> 48; SKU2 has the default stock
+    assert [(r["sku_id"], r["demand"], r["net_demand"], r["order_quantity"]) for r in lines] == [("SKU1", 60, 45, 48)]
+    steps = _store(spark, t)
+    with pytest.raises(ingest.NothingLandedError):
+        raw_day.run_from_files(orders, stock, t, steps, D, TS, "process")
+    assert raw_day.run_from_files(orders, stock, t, steps, D, TS, "ingest") is None
+    assert raw_day.run_from_files(orders, stock, t, steps, D, TS, "process").collect() == lines
+    assert len(spark.read.text(steps.path("supplier_json")).collect()) == 1
+
+
+def test_replaced_date_keeps_old_rows_until_the_new_are_complete(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    for day in (D, "2025-12-01"):
+        replace_date(spark.range(3), path, "day", day)
+    failing = spark.range(5).selectExpr("if(id = 4, raise_error('stopped'), id) as id")
+    with pytest.raises(Exception, match="stopped"):
+        replace_date(failing, path, "day", D)
+    assert spark.read.parquet(path).count() == 6
+    own = spark.read.parquet(path).where(F.col("day") == D).selectExpr("id + 10 as id")
+    replace_date(own, path, "day", D)
+    assert sorted(r["id"] for r in spark.read.parquet(path).where(F.col("day") == D).collect()) == [10, 11, 12]
+    replace_date(spark.range(0), path, "day", D)
+    assert [str(r["day"]) for r in spark.read.parquet(path).collect()] == ["2025-12-01"] * 3
+
+
+def test_stockout_before_delivery(spark, folder):
+    t = Tables(spark, folder)
+    rows = outlook.stockout_before_delivery(t.store_orders, t.stock_snapshots, t.safety_stock, t.products, t.product_supplier, t.suppliers, D)
+    got = {r["sku_id"]: (r["supplier_id"], r["units"], r["days"], r["free_stock"], r["lead_time_days"], r["days_of_cover"]) for r in rows.collect()}
+    # SKU1 sells 140 in two days and has 25 left; SKU2 has the default stock of 50; SKU4 has no primary supplier
+    assert got == {"SKU1": ("SUP1", 140, 2, 25, 2, 50 / 140), "SKU3": ("SUP3", 50, 2, 30, 3, 60 / 50)}

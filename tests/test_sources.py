@@ -6,7 +6,7 @@ import os
 import pytest
 
 from shelfwise.operators.checks import raw_zone_files, raw_zone_inventory
-from shelfwise.sources import csv_files, raw_orders
+from shelfwise.sources import csv_files, raw_orders, stock_files
 
 
 def _write(path: str, text: str) -> None:
@@ -32,14 +32,19 @@ def test_raw_order_folders(spark, scratch_dir):
     assert listed == from_bodies
 
 
-def test_stock_csv_header_must_match(spark, scratch_dir):
+def test_stock_folder_with_both_headers(spark, scratch_dir):
+    # made-up warehouse files: one without, one with a safety column and quoted cells, one with a header only
     root = os.path.join(scratch_dir, "stock")
-    _write(f"{root}/date=2025-12-02/stock_WH00.csv",
-           "snapshot_date,warehouse_id,sku_id,available_stock,reserved_stock\n2025-12-02,WH00,SKU1, 12 ,3\n")
-    rows = csv_files.scan_stock_csv(spark, root).collect()
-    assert [(r["sku_id"], r["available_stock"], r["file_date"]) for r in rows] == [("SKU1", " 12 ", dt.date(2025, 12, 2))]
-    with pytest.raises(Exception):
-        csv_files.scan_stock_csv(spark, root, with_safety=True).collect()
+    header = "snapshot_date,warehouse_id,sku_id,available_stock,reserved_stock"
+    _write(f"{root}/date=2025-12-02/stock_WH01.csv", header + "\n2025-12-02,WH01,SKU1, 12 ,3\n2025-12-02,WH01,SKU1, 12 ,3\n")
+    _write(f"{root}/date=2025-12-02/stock_WH00.csv", header + ',safety_stock\r\n"2025-12-02","WH00","","4","5","6"\r\n')
+    _write(f"{root}/date=2025-12-03/stock_WH02.csv", header + "\n")
+    rows = sorted(tuple(r) for r in stock_files.scan_stock_csv(spark, root).select("warehouse_id", "sku_id", "available_stock", "reserved_stock", "safety_stock", "file_date").collect())
+    day = dt.date(2025, 12, 2)
+    assert rows == [("WH00", None, "4", "5", "6", day), *[("WH01", "SKU1", " 12 ", "3", None, day)] * 2]
+    _write(f"{root}/date=2025-12-03/stock_WH03.csv", "warehouse_id,snapshot_date,sku_id,available_stock,reserved_stock\n")
+    with pytest.raises(Exception, match="unknown stock file header"):
+        stock_files.scan_stock_csv(spark, root).collect()
 
 
 def test_master_csv_round_trip(spark, scratch_dir):
