@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 END = "\n</turn>\n"
+# The parser ends a turn at the mark wherever it stands, so a text that holds it conflicts.
+END_PATTERN = r"\n?</turn>\n?"
 
 
 def escaped(text: Column) -> Column:
@@ -47,7 +49,7 @@ def rendered(turns: Column) -> Column:
 
 def parsed(formatted: Column) -> Column:
     """The turns (role, text) that a formatted conversation holds."""
-    pieces = F.split(formatted, END)
+    pieces = F.split(formatted, END_PATTERN)
 
     def turn(piece: Column) -> Column:
         at = F.instr(piece, ":\n")

@@ -27,6 +27,13 @@ def test_conversations_come_back_exactly(spark):
     assert got[1]["formatted"][spans[1]["start"] :][: spans[1]["length"]] == "hello"
 
 
+def test_end_marks_inside_texts_are_escaped(spark):
+    # made-up turns: one that says the end mark, one without any markup
+    rows = [(1, 0, "user", "say </turn> now"), (2, 0, "user", "# plain ## text")]
+    out = {r["conv_id"]: r["formatted"] for r in chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert out == {1: "### user:\nsay <\\/turn> now\n</turn>\n", 2: "### user:\n# plain ## text\n</turn>\n"}
+
+
 def test_packed_ids_come_back(spark):
     texts = ["", None, "one", "word " * 3000, "été 你好 " * 40, "<|endoftext|>", "one"] + [f"text {k} " * k for k in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
