@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 _LEADING_SPACE = r"^[ \t\n\r]+"
 # A double-quoted JSON string: escapes included, no raw control character.  The
 # possessive repeats keep the match free of recursion at any length.
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+QUOTED_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
 
 
 def is_json_value(text: Column) -> Column:
@@ -29,7 +29,7 @@ def is_json_value(text: Column) -> Column:
     """
     left = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     right = F.json_array_length(F.concat(F.lit("[0,"), text, F.lit("]")))
-    odd_quotes = F.regexp_replace(text, _STRING, "").rlike("[\"']")
+    odd_quotes = F.regexp_replace(text, QUOTED_STRING, "").rlike("[\"']")
     return F.coalesce((left == 2) & (right == 2) & ~odd_quotes, F.lit(False))
 
 

@@ -28,21 +28,22 @@ STOCK_RAW_DDL = (
 )
 
 
-def _whole(col: str) -> str:
-    return f"CASE WHEN trim({col}) RLIKE '{WHOLE_NUMBER}' THEN try_cast(trim({col}) AS INT) END"
+def whole_number_sql(col: str) -> str:
+    """The whole number a text column holds after trimming spaces, else null."""
+    return f"CASE WHEN trim({col}) RLIKE r'{WHOLE_NUMBER}' THEN try_cast(trim({col}) AS INT) END"
 
 
 ORDERS_CLEAN_SQL = f"""
 SELECT order_id, store_id, sku_id, quantity,
-       CASE WHEN order_timestamp RLIKE '{ORDER_TIMESTAMP}'
+       CASE WHEN order_timestamp RLIKE r'{ORDER_TIMESTAMP}'
             THEN try_cast(order_timestamp AS TIMESTAMP_NTZ) END AS order_timestamp,
        date AS order_date
 FROM {{schema}}.orders_raw
 WHERE sku_id IS NOT NULL
 """
 STOCK_CLEAN_SQL = f"""
-SELECT warehouse_id, sku_id, {_whole('available_stock')} AS available_stock, {_whole('reserved_stock')} AS reserved_stock,
-       CASE WHEN snapshot_date RLIKE '{ISO_DATE}' THEN try_cast(snapshot_date AS DATE) END AS stock_date
+SELECT warehouse_id, sku_id, {whole_number_sql('available_stock')} AS available_stock, {whole_number_sql('reserved_stock')} AS reserved_stock,
+       CASE WHEN snapshot_date RLIKE r'{ISO_DATE}' THEN try_cast(snapshot_date AS DATE) END AS stock_date
 FROM {{schema}}.stock_raw
 WHERE snapshot_date IS NOT NULL AND sku_id IS NOT NULL
 """
@@ -68,7 +69,7 @@ def _same_place(a: str, b: str) -> bool:
     return norm(a) == norm(b)
 
 
-def _external_table(spark: SparkSession, name: str, spec: str, location: str) -> None:
+def external_table(spark: SparkSession, name: str, spec: str, location: str) -> None:
     """Create an external table unless it exists at the same location.
 
     A table registered over another location is unregistered first;
@@ -90,10 +91,10 @@ def register_catalog(spark: SparkSession, schema: str, orders_zone: str, stock_z
     same text and partition sync is idempotent.
     """
     s = use_schema(spark, schema)
-    _external_table(spark, f"`{s}`.orders_raw", f"({ORDERS_RAW_DDL}) USING parquet PARTITIONED BY (date, store_id)", orders_zone)
-    _external_table(spark, f"`{s}`.stock_raw", f"({STOCK_RAW_DDL}) USING parquet PARTITIONED BY (date)", stock_zone)
+    external_table(spark, f"`{s}`.orders_raw", f"({ORDERS_RAW_DDL}) USING parquet PARTITIONED BY (date, store_id)", orders_zone)
+    external_table(spark, f"`{s}`.stock_raw", f"({STOCK_RAW_DDL}) USING parquet PARTITIONED BY (date)", stock_zone)
     for name in MASTER_TABLES:
-        _external_table(spark, f"`{s}`.{name}", "USING parquet", table_path(master_root, name))
+        external_table(spark, f"`{s}`.{name}", "USING parquet", table_path(master_root, name))
     sync_partitions(spark, f"`{s}`.orders_raw")
     sync_partitions(spark, f"`{s}`.stock_raw")
     spark.sql(f"CREATE OR REPLACE VIEW `{s}`.orders_clean AS {ORDERS_CLEAN_SQL.replace('{schema}', f'`{s}`')}")
