@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.streaming.changelog import batch_writer, latest_per_key, run_until_caught_up, stream_path
+from shelfwise.streaming.changelog import batch_writer, fold_batches, latest_per_key, run_until_caught_up, stream_path
 
 ORDER_SCHEMA = T.StructType(
     [
@@ -33,6 +33,7 @@ RESULT_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+KEYS = ["order_date", "sku_id"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -55,14 +56,15 @@ def running_demand(orders: DataFrame) -> DataFrame:
     )
 
 
-def update_running_demand(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1000) -> None:
+def update_running_demand(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1000, fold_every: int = 100) -> None:
     """Fold every order file that arrived under ``source`` into the running demand."""
     use_rocksdb_state(spark)
     stream = spark.readStream.schema(ORDER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(spark, source))
     writer = running_demand(stream).writeStream.outputMode("update").foreachBatch(batch_writer(out))
     run_until_caught_up(writer, checkpoint)
+    fold_batches(spark, out, RESULT_SCHEMA, KEYS, fold_every)
 
 
 def current_demand(spark: SparkSession, out: str) -> DataFrame:
     """The running demand as it stands: positive totals only."""
-    return latest_per_key(spark, out, RESULT_SCHEMA, ["order_date", "sku_id"]).where(F.col("total_demand") > 0)
+    return latest_per_key(spark, out, RESULT_SCHEMA, KEYS).where(F.col("total_demand") > 0)

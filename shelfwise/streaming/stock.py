@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import whole_number
-from shelfwise.streaming.changelog import batch_writer, latest_per_key, run_until_caught_up, stream_path
+from shelfwise.streaming.changelog import batch_writer, fold_batches, latest_per_key, run_until_caught_up, stream_path
 from shelfwise.streaming.demand import use_rocksdb_state
 
 STOCK_SCHEMA = T.StructType(
@@ -26,6 +26,8 @@ RESULT_SCHEMA = T.StructType(
     ]
 )
 
+KEYS = ["warehouse_id", "sku_id"]
+
 
 def latest_stock(stock: DataFrame) -> DataFrame:
     """Per (warehouse, SKU): values of the greatest file date; ties go to the greatest (available, reserved)."""
@@ -43,13 +45,14 @@ def latest_stock(stock: DataFrame) -> DataFrame:
     )
 
 
-def update_latest_stock(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1000) -> None:
+def update_latest_stock(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1000, fold_every: int = 100) -> None:
     """Fold every snapshot file that arrived under ``source`` into the latest stock."""
     use_rocksdb_state(spark)
     stream = spark.readStream.schema(STOCK_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(spark, source))
     writer = latest_stock(stream).writeStream.outputMode("update").foreachBatch(batch_writer(out))
     run_until_caught_up(writer, checkpoint)
+    fold_batches(spark, out, RESULT_SCHEMA, KEYS, fold_every)
 
 
 def current_stock(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, RESULT_SCHEMA, ["warehouse_id", "sku_id"])
+    return latest_per_key(spark, out, RESULT_SCHEMA, KEYS)

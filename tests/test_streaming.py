@@ -9,6 +9,7 @@ from shelfwise.operators.demand import daily_demand_all_dates
 from shelfwise.streaming import demand as sdemand
 from shelfwise.streaming import ingest as singest
 from shelfwise.streaming import stock as sstock
+from shelfwise.streaming.changelog import batch_writer
 from tests.fixtures import SCHEMAS
 
 D1, D2 = dt.date(2025, 12, 1), dt.date(2025, 12, 2)
@@ -39,6 +40,26 @@ def test_running_demand_survives_restarts(spark, scratch_dir):
     assert sorted(sdemand.current_demand(spark, out).select("order_date", "sku_id", "total_demand", "order_count").collect()) == want
 
 
+def test_folded_batches_give_the_same_result(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
+    schema = SCHEMAS["store_orders"]
+    everything = []
+    for i in range(6):
+        rows = [(f"O{i}", "S1", f"SKU{i % 2}", i + 1, "t", D2), (f"P{i}", "S1", f"ONCE{i}", 1, "t", D1)]
+        _drop(spark, src, f"part-{i}", rows, schema)
+        everything += rows
+        sdemand.update_running_demand(spark, src + "/*", out, ck, fold_every=2)
+    folds = sorted(os.listdir(os.path.join(out, "_folded")))
+    assert "upto=5" not in folds and len([f for f in folds if f.startswith("upto=")]) == 2
+    # a fold that stopped half way has no success mark and is not read
+    os.makedirs(os.path.join(out, "_folded", "upto=4"), exist_ok=True)
+    # the newest batch is written again, as after a crash before its commit
+    newest = spark.read.parquet(os.path.join(out, "batch_id=5")).collect()
+    batch_writer(out)(spark.createDataFrame(newest), 5)
+    got = sorted(sdemand.current_demand(spark, out).select("order_date", "sku_id", "total_demand", "order_count").collect())
+    assert got == sorted(daily_demand_all_dates(spark.createDataFrame(everything, schema)).collect())
+
+
 def test_latest_stock_keeps_greatest_date(spark, scratch_dir):
     src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
     schema = SCHEMAS["stock_snapshots"]
