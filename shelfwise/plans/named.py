@@ -242,21 +242,25 @@ def result_store_health(spark: SparkSession, root: str) -> DataFrame:
     return checks.result_store_health(spark, present)
 
 
-def _store(spark: SparkSession, t: Tables) -> daily.ResultStore:
-    """A new result store in the shared folder, started from the stored results of ``t``."""
+def _new_store(spark: SparkSession, t: Tables) -> daily.ResultStore:
+    """A new result store in the shared folder, started from the stored results of ``t``.
+
+    The jobs below use it only when they are given no store; a given store is
+    changed in place, and nothing of it is copied.
+    """
     store = daily.ResultStore(spark, new_work_dir(spark, "replenishment-store"))
     store.seed_history(t.placed_orders, t.demand_history)
     return store
 
 
-def daily_replenishment_run(spark: SparkSession, root: str, date: str = DEFAULT_DATE, run_ts: str | None = None) -> DataFrame:
+def daily_replenishment_run(spark: SparkSession, root: str, date: str = DEFAULT_DATE, run_ts: str | None = None, store: daily.ResultStore | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return daily.run_daily(t, _store(spark, t), date, run_ts or run_timestamp(date))
+    return daily.run_daily(t, store or _new_store(spark, t), date, run_ts or run_timestamp(date))
 
 
-def rerun_replenishment_day(spark: SparkSession, root: str, date: str = STORED_DATE, run_ts: str | None = None) -> DataFrame:
+def rerun_replenishment_day(spark: SparkSession, root: str, date: str = STORED_DATE, run_ts: str | None = None, store: daily.ResultStore | None = None) -> DataFrame:
     t = Tables(spark, root)
-    store = _store(spark, t)
+    store = store or _new_store(spark, t)
     daily.run_daily(t, store, date, run_ts or run_timestamp(date))
     return store.supplier_orders()
 
@@ -268,23 +272,24 @@ BACKFILL_COLUMNS = [
 
 
 def backfill_replenishment_range(
-    spark: SparkSession, root: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST, run_ts: str | None = None
+    spark: SparkSession, root: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST, run_ts: str | None = None,
+    store: daily.ResultStore | None = None,
 ) -> DataFrame:
     t = Tables(spark, root)
-    return daily.backfill(t, _store(spark, t), first, last, run_ts or run_timestamp(first)).select(*BACKFILL_COLUMNS)
+    return daily.backfill(t, store or _new_store(spark, t), first, last, run_ts or run_timestamp(first)).select(*BACKFILL_COLUMNS)
 
 
-def upsert_supplier_orders(spark: SparkSession, root: str, date: str = STORED_DATE, run_ts: str | None = None) -> DataFrame:
+def upsert_supplier_orders(spark: SparkSession, root: str, date: str = STORED_DATE, run_ts: str | None = None, store: daily.ResultStore | None = None) -> DataFrame:
     t = Tables(spark, root)
     ts = run_ts or run_timestamp(date)
     lines = replenishment.order_lines(_inputs(t, date), ts)
-    return daily.upsert_supplier_orders(_store(spark, t), lines, date, ts)
+    return daily.upsert_supplier_orders(store or _new_store(spark, t), lines, date, ts)
 
 
-def upsert_demand_calculations(spark: SparkSession, root: str, date: str = STORED_DATE, run_ts: str | None = None) -> DataFrame:
+def upsert_demand_calculations(spark: SparkSession, root: str, date: str = STORED_DATE, run_ts: str | None = None, store: daily.ResultStore | None = None) -> DataFrame:
     t = Tables(spark, root)
     rows = audit.demand_audit(_inputs(t, date), run_ts or run_timestamp(date))
-    return daily.upsert_demand_calculations(_store(spark, t), rows, date)
+    return daily.upsert_demand_calculations(store or _new_store(spark, t), rows, date)
 
 
 def supplier_csv_files(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
