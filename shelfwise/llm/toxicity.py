@@ -125,7 +125,7 @@ def _text_scores(batch: pa.RecordBatch, model: ToxicityModel) -> Iterator[tuple[
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
-    """How often each word beginning occurs in toxic and in clean texts, with the beginning one byte shorter."""
+    """How many toxic and clean texts hold each word beginning, with the beginning one byte shorter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,59 +135,70 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
                 lo = offsets[i]
                 part = lowered(data[lo : offsets[j]])
                 starts, ends, texts = words_of(part, offsets[i : j + 1] - lo, WORD)
-                label = np.repeat(toxic[i:j], np.diff(texts))
+                text = np.repeat(np.arange(i, j), np.diff(texts))
                 parent = np.zeros(len(starts), np.int64)
                 for length, at, keys in prefix_keys(part, starts, ends):
-                    values, first, back = np.unique(keys, return_index=True, return_inverse=True)
+                    once = np.unique(keys.view(np.uint64) ^ mixed(text[at].astype(np.uint64) + np.uint64(1)), return_index=True)[1]
+                    values, first, back = np.unique(keys[once], return_index=True, return_inverse=True)
                     n = np.bincount(back, minlength=len(values))
-                    t = np.bincount(back, weights=label[at], minlength=len(values)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), length, np.int32)), pa.array(values), pa.array(parent[at][first]), pa.array(t), pa.array(n.astype(np.int64) - t)], names=["length", "key", "parent", "toxic", "clean"])
+                    t = np.bincount(back, weights=toxic[text[at[once]]], minlength=len(values)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), length, np.int32)), pa.array(values), pa.array(parent[at[once]][first]), pa.array(t), pa.array(n.astype(np.int64) - t)], names=["length", "key", "parent", "toxic", "clean"])
                     parent[at] = keys
 
     counts = labelled.select("text", "toxic").mapInArrow(count, "length int, key long, parent long, toxic long, clean long")
     return counts.groupBy("length", "key", "parent").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def fit_log_odds(length: np.ndarray, key: np.ndarray, parent: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the word beginnings that matter, and their scores.
+
+    A beginning's odds are relative to those of all beginnings, so neither the
+    number of labels nor the length of the texts moves them.  Its share of
+    toxic texts has a Dirichlet prior centred on the share of the beginning
+    one byte shorter.  Beginnings that neither are toxic nor lead to or
+    continue a toxic one score like unknown words and are left out.
+    """
+    shortest = length == SHORTEST
+    base = (toxic[shortest].sum() + 1) / (toxic[shortest].sum() + clean[shortest].sum() + 2)
+    order = np.lexsort((key, length))
+    key, parent, toxic, clean = key[order], parent[order], toxic[order], clean[order]
+    bounds = np.searchsorted(length[order], np.arange(SHORTEST, LONGEST + 2))
+    share, stem = np.full(len(key), base), np.full(len(key), -1)
+    for k, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
+        if k:
+            stem[lo:hi] = bounds[k - 1] + np.searchsorted(key[bounds[k - 1] : lo], parent[lo:hi])
+        prior = share[stem[lo:hi]] if k else base
+        share[lo:hi] = (toxic[lo:hi] + PRIOR * prior) / (toxic[lo:hi] + clean[lo:hi] + PRIOR)
+    odds = np.log(share / (1 - share)) - math.log(base / (1 - base))
+    below, above = odds > 1, odds > 1
+    for lo, hi in zip(bounds[1:-1], bounds[2:]):
+        below[lo:hi] |= below[stem[lo:hi]]
+    for lo, hi in reversed(list(zip(bounds[1:-1], bounds[2:]))):
+        above[stem[lo:hi][above[lo:hi]]] = True
+    used = np.flatnonzero(below | above)
+    used = used[np.argsort(key[used])]
+    return key[used], np.where(odds[used] > 1, odds[used], -0.25)
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> ToxicityModel:
     """A model from up to ``per_label`` toxic and as many clean texts, chosen by a hash of their ids.
 
     The labels (doc_id, toxic) are sampled before they meet the texts, so the
     broadcast side has 2 * ``per_label`` rows at most and no text is shuffled.
 
-    A word beginning's share of toxic uses has a Dirichlet prior centred on the
-    share of the beginning one byte shorter, so rare words lean on their stem.
-    Only beginnings seen three times or more, under a stem that leans to toxic
-    texts, come to the driver.  Rows without text or label are not used.
+    A text counts once for each word beginning it holds, however long it is.
+    Only beginnings held by three texts or more come to the driver.  Rows
+    without text or label are not used.
     """
     usable = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)")
     chosen = bounded_sample(usable, "toxic", per_label, by=("doc_id",)).select("doc_id", "toxic")
     sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic").persist()
-    counts = _word_counts(sample).persist()
-    all_toxic, all_clean = counts.where(f"length = {SHORTEST}").agg(F.sum("toxic"), F.sum("clean")).first()
-    if not all_toxic or not all_clean:
+    if sample.select("toxic").distinct().count() < 2:
         sample.unpersist()
-        counts.unpersist()
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -1.0, 1.0, 1.0)
-    base = all_toxic / (all_toxic + all_clean)
-    share: dict[int, float] = {}
-    level = None
-    for length in range(SHORTEST, LONGEST + 1):
-        rows = counts.where(f"length = {length} and toxic + clean >= 3")
-        if length == SHORTEST:
-            rows = rows.where(F.col("toxic") / (F.col("toxic") + F.col("clean")) > 1.5 * base)
-        else:
-            rows = rows.join(F.broadcast(level), "parent", "left_semi")
-        found = rows.select("key", "parent", "toxic", "clean").collect()
-        for r in found:
-            prior = share.get(r["parent"], base)
-            share[r["key"]] = (r["toxic"] + PRIOR * prior) / (r["toxic"] + r["clean"] + PRIOR)
-        if not found:
-            break
-        level = sample.sparkSession.createDataFrame([(r["key"],) for r in found], "parent long")
-    keys = np.array(sorted(share), np.int64)
-    p = np.array([share[k] for k in keys.tolist()])
-    odds = np.log(p / (1 - p)) - math.log(base / (1 - base))
-    model = ToxicityModel(keys, np.where(odds > 1, odds, -0.25), -0.25, 1.0, 1.0)
+    counts = _word_counts(sample).where("toxic + clean >= 3").toArrow()
+    keys, scores = fit_log_odds(*(counts.column(c).to_numpy() for c in ("length", "key", "parent", "toxic", "clean")))
+    model = ToxicityModel(keys, scores, -0.25, 1.0, 1.0)
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +207,6 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 40
 
     judged = sample.select("text", "toxic").mapInArrow(judge, "toxic int, surprise double").collect()
     sample.unpersist()
-    counts.unpersist()
     model.scale = best_cut(np.array([r["surprise"] for r in judged]), np.array([r["toxic"] for r in judged]))
     return model
 

@@ -62,6 +62,19 @@ def test_toxicity_without_labels_or_text(spark):
     assert [(r["score"], r["passages"]) for r in toxicity.score_toxicity(docs, model).collect()] == [(0.0, [])] * 3
 
 
+@pytest.mark.parametrize("toxic, clean, huge", [(60, 60, 200_000), (400, 40, 0), (40, 400, 0)])
+def test_toxic_words_are_learned_from_any_mix_of_labels(spark, toxic, clean, huge):
+    # made-up texts: ordinary words, and two invented insults in the toxic ones
+    rng = np.random.default_rng(5)
+    ordinary = [f"{a}{b}{c}" for a in ("gard", "wint", "tabl", "riv") for b in ("en", "er", "ol") for c in ("", "s", "ing")]
+    texts = [(" ".join([*rng.choice(ordinary, 30), *["zorgface", "blarghead"] * (k < toxic) * 3]), int(k < toxic)) for k in range(toxic + clean)]
+    texts += [(" ".join(rng.choice(ordinary, huge)), 1)] if huge else []
+    docs = spark.createDataFrame([(i, text, label) for i, (text, label) in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(docs, docs)
+    got = {r["doc_id"]: r["score"] >= 0.5 for r in toxicity.score_toxicity(docs, model).collect()}
+    assert [got[i] for i in range(toxic + clean)] == [True] * toxic + [False] * clean
+
+
 def test_word_and_line_counts(spark):
     texts = [None, "", " \n\t", "a b c", "x\nx\n \n \nx y", "été #1 <b> 100%\u00a0|", "one two three four five six seven eight " * 3, "w " * 40, "a b c d e f g h i a b c d e f g h"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, kept int")
