@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.store import saved
 from shelfwise.llm.textbytes import SPACE, blocks, mask_of, span_hashes, text_buffer, window_hashes, words_of
 from shelfwise.tables import read_table
 
 SYMBOL = mask_of(b"#*$%&|<>")
 WINDOW = 8
 
-# Accepted values for each script: characters per token, share of tokens that are single
+# Values that no text of a script may leave, whatever the table holds: characters per token, share of tokens that are single
 # bytes, and entropy of the tokens in bits relative to the most a text of that length can have.
 BANDS = {
     "latin": ((1.2, 9.0), (0.0, 0.2), (0.3, 1.0)),
@@ -27,8 +28,14 @@ BANDS = {
 }
 SCRIPTS = list(BANDS)
 
+# A text is unusual when a measure lies further from the median of texts of its kind than
+# FENCE times their interquartile range.  The range counts as the given width at least.
+FENCE = 2.5
+LEAST_WIDTH = {"chars_per_token": 0.02, "byte_share": 0.08, "token_entropy": 0.02}
+LEAST_TEXTS = 50
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "n_byte_tokens"]
-SCHEMA = ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS), "token_entropy double", "script string"])
+SCHEMA = ", ".join(["doc_id long", "lang string", *(f"{c} long" for c in COUNTS), "token_entropy double", "script string"])
 
 
 @functools.lru_cache(maxsize=2)
@@ -141,9 +148,10 @@ def measure_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
                 ):
                     column.extend(values)
             types = [*[pa.int64()] * len(COUNTS), pa.float64(), pa.string()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c, t) for c, t in zip(columns, types)]], names=["doc_id", *COUNTS, "token_entropy", "script"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), *[pa.array(c, t) for c, t in zip(columns, types)]], names=["doc_id", "lang", *COUNTS, "token_entropy", "script"])
 
-    return docs.selectExpr("cast(doc_id as bigint) as doc_id", "text").mapInArrow(measure, SCHEMA)
+    lang = "coalesce(cast(lang as string), '') as lang" if "lang" in docs.columns else "'' as lang"
+    return docs.selectExpr("cast(doc_id as bigint) as doc_id", lang, "text").mapInArrow(measure, SCHEMA)
 
 
 def within_bands(bands: dict) -> Column:
@@ -158,24 +166,50 @@ def within_bands(bands: dict) -> Column:
     return verdict
 
 
+def within_fences(measured: DataFrame) -> DataFrame:
+    """``measured`` with the column usual: whether the measures are those of most texts of the same kind.
+
+    Texts are of one kind when script, language and length (by powers of two
+    of their tokens) agree, because all three move the measures.  A kind with
+    under 50 texts is judged by script and length alone, and is usual if these
+    are too few as well.  Medians and quartiles hold as long as most texts of
+    a kind are clean.
+    """
+    measured = measured.withColumn("size_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
+    out = measured
+    for name, kind in (("near", ["script", "lang", "size_class"]), ("far", ["script", "size_class"])):
+        quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"{name}_{c}") for c in LEAST_WIDTH]
+        usual = measured.where("not base_failed").groupBy(*kind).agg(F.count("*").alias("texts"), *quartiles).where(F.col("texts") >= LEAST_TEXTS)
+        out = out.join(F.broadcast(usual.drop("texts")), kind, "left")
+    verdict = F.lit(True)
+    for c, least in LEAST_WIDTH.items():
+        q = F.coalesce(f"near_{c}", f"far_{c}")
+        verdict = verdict & (F.abs(F.col(c) - q[1]) <= FENCE * F.greatest(q[2] - q[0], F.lit(least)))
+    return out.select(*measured.columns, F.coalesce(verdict, F.lit(True)).alias("usual")).drop("size_class")
+
+
 def judge_fertility(docs: DataFrame, vocabulary_path: str, bands: dict | None = None) -> DataFrame:
     """One row per document with its measures and the verdict.
 
     A text fails the base rules with under 20 words, or with over 30% of its
     words in repeated eight-word windows.  Others are kept when characters per
-    token, the share of byte-fallback tokens and the relative token entropy
-    lie in the bands of the text's main script.  A null or empty text fails.
+    token, the share of byte-fallback tokens and the token entropy lie in the
+    bands of the text's main script and are usual among the given texts of its
+    kind (see :func:`within_fences`).  A null or empty text fails.
+
+    The measures are stored once, so texts are tokenised once.  A column lang
+    is used if there is one.
     """
     tokens = F.greatest("n_tokens", F.lit(1))
-    return (
-        measure_documents(docs, vocabulary_path)
+    measured = (
+        saved(measure_documents(docs, vocabulary_path), "fertility")
         .withColumn("chars_per_token", F.col("word_chars") / tokens)
         .withColumn("byte_share", F.col("n_byte_tokens") / tokens)
         .withColumn("entropy_share", F.col("token_entropy") / F.greatest(F.log2(F.least(tokens, F.lit(4096))), F.lit(1.0)))
         .withColumn("entropy_share", F.least("entropy_share", F.lit(1.0)))
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-        .withColumn("kept", ~F.col("base_failed") & within_bands(bands or BANDS))
     )
+    return within_fences(measured).withColumn("kept", ~F.col("base_failed") & within_bands(bands or BANDS) & F.col("usual"))
 
 
 def default_vocabulary() -> str:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import language, quality, toxicity
 from shelfwise.tables import read_table
@@ -90,6 +91,13 @@ def test_word_and_line_counts(spark):
         assert got[i]["base_failed"] == (len(words) < 20 or 100 * len(inside) > 30 * len(words))
 
 
+def test_junk_is_rejected_and_clean_text_kept(spark, root):
+    labels = read_table(spark, root, "labels").where("quality is not null").select("doc_id", "quality")
+    rows = quality.quality_verdicts(spark, root).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    kept = dict(map(tuple, rows))
+    assert kept[0] < 0.08 and kept[1] > 0.95
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality.judge_fertility(docs, quality.default_vocabulary()).count() == 0
