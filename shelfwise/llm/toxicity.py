@@ -7,7 +7,9 @@ give are toxic passages; extreme-value statistics say how surprising they are.
 
 from __future__ import annotations
 
+import functools
 import math
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,17 +22,90 @@ from shelfwise.llm.store import bounded_sample, id_fold
 from shelfwise.llm.textbytes import MULTIPLIER, blocks, lowered, mask_of, mixed, text_buffer, words_of
 from shelfwise.tables import read_table
 
-# A word runs over letters and digits; all bytes of non-ASCII characters count as letters.
-WORD = mask_of(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
+# What a character is part of: no word, a word between spaces or punctuation, or text written without spaces.
+BREAK, LETTER, UNSPACED = range(3)
+ASCII_KINDS = mask_of(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))).astype(np.uint8)
+# Thai and Lao, Myanmar, Khmer, kana and Han characters; those from 0x20000 on are Han too.
+UNSPACED_RANGES = [(0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3008), (0x3040, 0x3100), (0x31F0, 0x3200), (0x3400, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0)]
 SHORTEST, LONGEST = 4, 12
+GRAM = 4
 PRIOR = 4.0
 
 
+@functools.cache
+def character_kinds() -> np.ndarray:
+    """The kind of every character below 0x20000, and at the end that of all others; symbols such as emoji stand by themselves."""
+    kinds = np.full(0x20001, LETTER, np.uint8)
+    for low, high in UNSPACED_RANGES:
+        kinds[low:high] = UNSPACED
+    for code in range(0x80, 0x20000):
+        category = unicodedata.category(chr(code))
+        if category[0] in "PZ" or category == "Cc":
+            kinds[code] = BREAK
+        elif category[0] == "S":
+            kinds[code] = UNSPACED
+    kinds[-1] = UNSPACED
+    return kinds
+
+
+def byte_kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of the character that each byte of UTF-8 text belongs to."""
+    kinds = ASCII_KINDS[data]
+    first = np.flatnonzero(data >= 0xC0)
+    lead = data[first].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    rest = [np.minimum(first + k, len(data) - 1) for k in (1, 2, 3)]
+    for k, at in enumerate(rest, 2):
+        code = np.where(size >= k, code << 6 | data[at] & 0x3F, code)
+    kind = character_kinds()[np.minimum(code, 0x20000)]
+    kinds[first] = kind
+    for k, at in enumerate(rest, 2):
+        inside = (size >= k) & (data[at] & 0xC0 == 0x80)
+        kinds[at[inside]] = kind[inside]
+    return kinds
+
+
+@dataclass
+class Words:
+    """The words of some texts, and the places in them from which beginnings are read.
+
+    A word of up to 12 bytes is read from its start, a longer one from each of
+    its characters, so the end of a compound counts too.  In text without
+    spaces every character starts a word of four characters.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    texts: np.ndarray
+    places: np.ndarray
+    word: np.ndarray
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """The words of the texts between the offsets."""
+    kinds, lead = byte_kinds(data), data & 0xC0 != 0x80
+    starts, ends, _ = words_of(kinds, offsets, mask_of(bytes([LETTER])))
+    long = np.where(ends - starts > LONGEST, ends - SHORTEST - starts, 0)
+    runs, stops, _ = words_of(kinds, offsets, mask_of(bytes([UNSPACED])))
+    if len(runs):
+        grams = np.flatnonzero((kinds == UNSPACED) & lead)
+        later = np.concatenate((grams[GRAM:], np.full(min(GRAM, len(grams)), len(data))))
+        stop = np.minimum(later, stops[np.searchsorted(runs, grams, "right") - 1])
+        starts, ends, long = np.concatenate((starts, grams)), np.concatenate((ends, stop)), np.concatenate((long, np.zeros(len(grams), np.int64)))
+        order = np.argsort(starts)
+        starts, ends, long = starts[order], ends[order], long[order]
+    word = np.repeat(np.arange(len(starts)), long + 1)
+    places = np.arange(len(word)) + (starts - np.cumsum(long + 1) + long + 1)[word]
+    used = lead[places] | (places == starts[word])
+    return Words(starts, ends, np.searchsorted(starts, offsets), places[used], word[used])
+
+
 def prefix_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length: which words reach it, and the keys of their prefixes.
 
     Lengths go from 4 to 12 bytes; a word's last key, at the length after its
-    end, stands for the whole word.  Longer words end at 12 bytes.
+    end, stands for the whole word.  Keys end at 12 bytes.
     """
     at = np.arange(len(starts))
     value = np.zeros(len(starts), np.uint64)
@@ -56,20 +131,23 @@ class ToxicityModel:
     decay: float
     scale: float
 
-    def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The score of each word's longest known beginning, or the drift of an ordinary word."""
-        out = np.full(len(starts), self.drift)
-        if not len(self.keys):
-            return out
-        alive = np.ones(len(starts), bool)
-        for length, at, keys in prefix_keys(data, starts, ends):
+    def word_scores(self, data: np.ndarray, words: Words) -> np.ndarray:
+        """The score of each word's longest known beginning, or the drift of an ordinary word.
+
+        A word that is read from several places has the highest of their scores.
+        """
+        if not len(self.keys) or not len(words.starts):
+            return np.full(len(words.starts), self.drift)
+        out = np.full(len(words.places), self.drift)
+        alive = np.ones(len(words.places), bool)
+        for length, at, keys in prefix_keys(data, words.places, words.ends[words.word]):
             use = alive[at]
             at, keys = at[use], keys[use]
             place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             known = self.keys[place] == keys
             out[at[known]] = self.scores[place[known]]
             alive[at[~known]] = False
-        return out
+        return np.maximum.reduceat(out, np.searchsorted(words.word, np.arange(len(words.starts))))
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -114,8 +192,9 @@ def _text_scores(batch: pa.RecordBatch, model: ToxicityModel) -> Iterator[tuple[
     for i, j in blocks(offsets):
         lo = offsets[i]
         part = lowered(data[lo : offsets[j]])
-        starts, ends, texts = words_of(part, offsets[i : j + 1] - lo, WORD)
-        scores = model.word_scores(part, starts, ends)
+        words = split_words(part, offsets[i : j + 1] - lo)
+        starts, ends, texts = words.starts, words.ends, words.texts
+        scores = model.word_scores(part, words)
         for k in range(j - i):
             a, b = texts[k], texts[k + 1]
             found = maximal_segments(scores[a:b]) if b > a else []
@@ -134,10 +213,10 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
             for i, j in blocks(offsets):
                 lo = offsets[i]
                 part = lowered(data[lo : offsets[j]])
-                starts, ends, texts = words_of(part, offsets[i : j + 1] - lo, WORD)
-                text = np.repeat(np.arange(i, j), np.diff(texts))
-                parent = np.zeros(len(starts), np.int64)
-                for length, at, keys in prefix_keys(part, starts, ends):
+                words = split_words(part, offsets[i : j + 1] - lo)
+                text = np.repeat(np.arange(i, j), np.diff(words.texts))[words.word]
+                parent = np.zeros(len(words.places), np.int64)
+                for length, at, keys in prefix_keys(part, words.places, words.ends[words.word]):
                     once = np.unique(keys.view(np.uint64) ^ mixed(text[at].astype(np.uint64) + np.uint64(1)), return_index=True)[1]
                     values, first, back = np.unique(keys[once], return_index=True, return_inverse=True)
                     n = np.bincount(back, minlength=len(values))

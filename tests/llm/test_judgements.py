@@ -91,6 +91,23 @@ def test_word_and_line_counts(spark):
         assert got[i]["base_failed"] == (len(words) < 20 or 100 * len(inside) > 30 * len(words))
 
 
+def test_every_part_of_a_text_can_be_toxic(spark):
+    # made-up texts: an insult deep inside unspaced sentences, after full-width punctuation, or at the end of compounds
+    rng = np.random.default_rng(6)
+    han, thai = [list(x) for x in ("天地人山水火木金土日月星雨雪花草", "กขคงจฉชซฌญฎฏฐฑฒณ")]
+    kinds = [lambda bad: "".join(rng.choice(han, 30)) + "笨蛋" * bad + "".join(rng.choice(han, 9)) + "。",
+             lambda bad: "".join(rng.choice(thai, 30)) + "โง่มาก" * bad + "".join(rng.choice(thai, 9)),
+             lambda bad: "".join(rng.choice(["garten", "fenster", "wasser"], 3)) + ("zorgface" if bad else "blume")]
+    rows = [(3 * i + k, " ".join(kind(i % 2) for _ in range(3)), i % 2) for i in range(120) for k, kind in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(docs.where("doc_id < 270"), docs)
+    got = {r["doc_id"]: r for r in toxicity.score_toxicity(docs, model).collect()}
+    assert [i for i, _, toxic in rows if i >= 270 and (got[i]["score"] >= 0.5) != toxic] == []
+    for i, text, _ in rows:
+        for p in got[i]["passages"]:
+            text.encode()[p["start"] : p["end"]].decode()
+
+
 def test_junk_is_rejected_and_clean_text_kept(spark, root):
     labels = read_table(spark, root, "labels").where("quality is not null").select("doc_id", "quality")
     rows = quality.quality_verdicts(spark, root).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
