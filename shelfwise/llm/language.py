@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -131,6 +131,45 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return out.withColumn("lang_pred", F.when(letter, F.col("lang_pred")).otherwise(UNKNOWN)).withColumn("score", F.when(letter, F.col("score")).otherwise(0.0))
 
 
+def size_class(text: Column) -> Column:
+    """The length of a text by powers of two of its bytes."""
+    return F.floor(F.log2(F.greatest(F.octet_length(text), F.lit(1)))).cast("int")
+
+
+def score_floors(labelled: DataFrame, model: LanguageModel, per_language: int = 600) -> list[float]:
+    """For each size class, the score under which a text is in none of the model's languages.
+
+    ``labelled`` are texts that the model was not trained on.  The floor is half
+    of what all but one in a hundred of them reach, so clean texts stay above it.
+    Short texts score lower and have lower floors; a class with under 20
+    labelled texts has the floor of the next shorter one.
+    """
+    usable = labelled.select("doc_id", "text", "lang").where(F.col("text").rlike(r"\p{L}")).where(F.col("lang").isin(model.languages))
+    scored = identify_languages(bounded_sample(usable, "lang", per_language), model)
+    rows = scored.groupBy(size_class(F.col("text")).alias("size")).agg(F.count("*").alias("texts"), F.percentile_approx("score", 0.01).alias("low")).where("texts >= 20").collect()
+    low = {r["size"]: r["low"] / 2 for r in rows}
+    floors = [0.0]
+    for size in range(32):
+        floors.append(max(floors[-1], low.get(size, 0.0)))
+    return floors[1:]
+
+
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """The documents whose text is in one of the languages that ``docs`` are labelled with.
+
+    Texts that are null or hold no letter go, and so do those that the language
+    model finds unlike all of its languages.  Without labels to learn from,
+    every text with a letter stays.
+    """
+    fold = id_fold(F.col("doc_id"))
+    model = train_language_model(docs.where(fold != 0))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    floors = F.array(*map(F.lit, score_floors(docs.where(fold == 0), model)))
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= F.get(floors, size_class(F.col("text"))))
+    return identify_languages(docs, model).where(known).select(*docs.columns)
+
+
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from the documents outside fold 0."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
