@@ -22,6 +22,7 @@ LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205
 WHOLE = r"(?s).+"
 TAILS_PER_GROUP = 2048
 END_ID = 0
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -32,23 +33,24 @@ def load_ranks(path: str, pattern: str = SPLIT_PATTERN):
 
     with open(path, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_ids(ranks_path: str, text: str) -> np.ndarray:
     """The ids of a text of any length.
 
     A very long run of white space is encoded by itself.  Its last character
-    goes to what follows, as the split pattern would have it.
+    goes to what follows, as the split pattern would have it, unless that is a
+    special token.
     """
     tokenizer = load_ranks(ranks_path)
     ids, at = [], 0
     for run in LONG_RUN.finditer(text):
-        end = run.end() - (run.end() < len(text))
-        ids.append(tokenizer.encode_to_numpy(text[at : run.start()], disallowed_special=()))
-        ids.append(load_ranks(ranks_path, WHOLE).encode_to_numpy(text[run.start() : end], disallowed_special=()))
+        end = run.end() - (run.end() < len(text) and not text.startswith(tuple(SPECIAL_TOKENS), run.end()))
+        ids.append(tokenizer.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        ids.append(load_ranks(ranks_path, WHOLE).encode_to_numpy(text[run.start() : end], allowed_special="all"))
         at = end
-    return np.concatenate([*ids, tokenizer.encode_to_numpy(text[at:], disallowed_special=())])
+    return np.concatenate([*ids, tokenizer.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 def attention_cost(length: float, sequence: int) -> float:
@@ -90,7 +92,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, sequence: int = 1024) -> Da
     off its front; the remaining tails are packed by :func:`balance` in groups
     of 2,048 within each input partition, so nothing is shuffled and a lost
     task repeats only its own partition.  Padding is under one sequence per
-    group.  Strings that look like special tokens are ordinary text.
+    group.  The string ``<|endoftext|>`` in a text is the vocabulary's one id for it.
 
     A null or empty text is the end id alone.  Repeated rows are packed
     separately; a null doc_id stays null.  An empty table gives no rows, and

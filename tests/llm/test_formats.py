@@ -35,11 +35,10 @@ def test_end_marks_inside_texts_are_escaped(spark):
 
 
 def test_packed_ids_come_back(spark):
-    texts = ["", None, "one", "word " * 3000, "été 你好 " * 40, "<|endoftext|>", "one"] + [f"text {k} " * k for k in range(60)]
+    texts = ["", None, "one", "word " * 3000, "été 你好 " * 40, "<|endoftext|>", "two <|endoftext|> texts<|endoftext|>\n", "one"] + [f"text {k} " * k for k in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     rows = packing.pack_documents(docs, packing.default_ranks()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         at = 0
@@ -58,7 +57,7 @@ def test_packed_ids_come_back(spark):
 
 def test_long_white_space_is_cut_like_short():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in (" " * 20000, "x" + " " * 20000 + "word", "\n " * 9000 + "\tword " + "\u3000" * 10001 + "!"):
+    for text in (" " * 20000, "x" + " " * 20000 + "word", " " * 20000 + "<|endoftext|>", "\n " * 9000 + "\tword " + "\u3000" * 10001 + "!"):
         assert packing.token_ids(packing.default_ranks(), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     assert len(packing.token_ids(packing.default_ranks(), " " * 4_000_000 + "a")) == 4_000_000
 
