@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import functools
 import math
 
@@ -13,7 +14,8 @@ from shelfwise.tables import read_table
 
 DIGIT_BITS = 12
 DIGITS = 3
-HEAVY_PART = 256
+LARGE_PART = 8
+SPARE_POINTS = 32
 ROWS_PER_RANGE = 20_000
 
 
@@ -24,11 +26,11 @@ def shard_documents(docs: DataFrame, shards: int = 16, dimensions: dict[str, str
     default the logarithm of the size, the share of non-ASCII bytes and the
     mean line length.  A point of the tree is one distinct text, weighted by
     the bytes of all its copies, so copies stay together; only a text whose
-    copies weigh over 1/256 of a shard is spread over several points, since a
-    shard could not be balanced otherwise.  Every inner node is cut at the
-    exact weighted quantile of its widest dimension, found by three passes of
-    digit histograms, so that only counts travel and no row is sorted; then one
-    point of fitting weight changes sides to even out the rest.
+    copies do not fit into one shard is spread over several points.  Every inner
+    node is cut at the exact weighted quantile of its widest dimension, found by
+    three passes of digit histograms, so that only counts travel and no row is
+    sorted.  Texts of over 1/8 of a shard are few; they are dealt to the two
+    sides first.  At last some points change shards to even out what is left.
 
     ``shards`` may be any number: a node with an odd number of leaves is cut
     in that proportion.  A null text is empty and has size 1, like an empty
@@ -60,15 +62,15 @@ def shard_documents(docs: DataFrame, shards: int = 16, dimensions: dict[str, str
     total = rows.agg(F.sum("size")).first()[0]
     if total is None:
         return rows.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
-    heavy = total / shards / HEAVY_PART
+    fair = total / shards
     weights = rows.groupBy("point").agg(F.sum("size").alias("w"), F.count("*").alias("copies"), *[F.min(n).alias(n) for n in names])
-    weights = weights.withColumn("parts", F.least(F.ceil(F.col("w") / heavy), "copies").cast("int"))
+    weights = weights.withColumn("parts", F.least(F.ceil(F.col("w") / fair), "copies").cast("int"))
     points = (
         weights.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("point", "part", "parts", (F.col("w") / F.col("parts")).alias("w"), *names)
         .withColumn("tie", F.xxhash64("point", "part").bitwiseAND((1 << 16) - 1))
     )
-    leaf = _cut_points(points, names, shards)
+    leaf = _levelled(_cut_points(points, names, shards, fair / LARGE_PART), fair)
     whole = rows.join(leaf.where("parts = 1").select("point", "shard"), "point")
     # Copies of a heavy text are dealt to its parts in turn.
     spread = _numbered(rows.join(leaf.where("parts > 1").select("point", "parts").distinct(), "point"), "point").withColumn("part", F.expr("int(slot % parts)"))
@@ -88,10 +90,20 @@ def _either(conditions: list[F.Column]) -> F.Column:
     return functools.reduce(lambda a, b: a | b, conditions)
 
 
-def _cut_points(points: DataFrame, names: list[str], shards: int) -> DataFrame:
+def dealt(weights: list[float], room: list[float]) -> tuple[list[int], list[float]]:
+    """The side of each weight, largest first to where more room is left, and the room that remains."""
+    sides, room = [0] * len(weights), list(room)
+    for k in sorted(range(len(weights)), key=lambda k: -weights[k]):
+        sides[k] = int(room[1] > room[0])
+        room[sides[k]] -= weights[k]
+    return sides, room
+
+
+def _cut_points(points: DataFrame, names: list[str], shards: int, large: float) -> DataFrame:
     """The points with the shard of their leaf; the tree is cut level by level.
 
-    A node is named by the first shard of its subtree.
+    A node is named by the first shard of its subtree.  Points above the weight
+    ``large``, of which a shard holds eight at most, come to the driver.
     """
     limits = [f(n).alias(f"{k}_{n}") for n in names for k, f in (("lo", F.min), ("hi", F.max))]
     spread = points.agg(*limits).first()
@@ -107,12 +119,21 @@ def _cut_points(points: DataFrame, names: list[str], shards: int) -> DataFrame:
                 keys = F.when(F.col("shard") == node, _key(widest, r[f"lo_{widest}"], r[f"hi_{widest}"])).otherwise(keys)
                 target[node], prefix[node] = r["w"] * (leaves[node] // 2) / leaves[node], 0
         keyed = saved(points.withColumn("key", keys), "shard-level")
+        big: dict[int, list] = {}
+        for r in keyed.where((F.col("w") > large) & F.col("key").isNotNull()).select("shard", "key", "point", "part", "w").orderBy("key", "point", "part").collect():
+            big.setdefault(r["shard"], []).append(r)
+        to_left = []
+        for node, rows in big.items():
+            weight = target[node] * leaves[node] / (leaves[node] // 2)
+            sides, room = dealt([r["w"] for r in rows], [target[node], weight - target[node]])
+            to_left += [(r["point"], r["part"]) for r, side in zip(rows, sides) if side == 0]
+            target[node] = room[0]
         for d in range(DIGITS - 1, -1, -1):
             inside = _either([(F.col("shard") == node) & (F.shiftright("key", DIGIT_BITS * (d + 1)) == p) for node, p in prefix.items()])
             digit = F.shiftright("key", DIGIT_BITS * d).bitwiseAND((1 << DIGIT_BITS) - 1)
-            counts: dict[int, list] = {}
-            for r in keyed.where(inside).groupBy("shard", digit.alias("digit")).agg(F.sum("w").alias("w")).collect():
-                counts.setdefault(r["shard"], []).append((r["digit"], r["w"]))
+            counts: dict[int, list] = {node: [(0, 0)] for node in prefix}
+            for r in keyed.where(inside & (F.col("w") <= large)).groupBy("shard", digit.alias("digit")).agg(F.sum("w").alias("w")).collect():
+                counts[r["shard"]].append((r["digit"], r["w"]))
             for node, bins in counts.items():
                 bins.sort()
                 for value, w in bins:
@@ -120,30 +141,76 @@ def _cut_points(points: DataFrame, names: list[str], shards: int) -> DataFrame:
                         break
                     target[node] -= w
                 # The last digit names one point, which goes to the side that leaves the cut nearer to its target.
-                before = d == 0 and target[node] <= w / 2
-                prefix[node] = (prefix[node] << DIGIT_BITS) + value - before
-                target[node] -= w * (d == 0 and not before)
+                prefix[node] = (prefix[node] << DIGIT_BITS) + value - (d == 0 and target[node] <= w / 2)
         left = F.lit(False)
         for node, threshold in prefix.items():
             left = F.when(F.col("shard") == node, F.col("key") <= threshold).otherwise(left)
-        keyed = keyed.withColumn("left", left)
-        # What the cut is off by, one point of about that weight makes up for.
-        off = F.lit(0.0)
-        for node, missing in target.items():
-            off = F.when(F.col("shard") == node, missing).otherwise(off)
-        spare = keyed.withColumn("off", off).where("key is not null and left = (off < 0) and w < 2 * abs(off)")
-        swaps = [r["best"] for r in spare.groupBy("shard").agg(F.min_by(F.struct("point", "part"), F.struct(F.abs(F.col("w") - F.abs("off")), "point", "part")).alias("best")).collect()]
-        if swaps:
-            keyed = keyed.withColumn("left", F.col("left") != _either([(F.col("point") == p) & (F.col("part") == q) for p, q in swaps]))
+        if big:
+            chosen = [(F.col("point") == p) & (F.col("part") == q) for p, q in to_left]
+            left = F.when(F.col("w") > large, _either(chosen) if chosen else F.lit(False)).otherwise(left)
         moves = F.lit(0)
         for node in prefix:
             half = leaves[node] // 2
             leaves |= {node: half, node + half: leaves[node] - half}
-            moves = F.when((F.col("shard") == node) & ~F.col("left"), half).otherwise(moves)
-        points = keyed.withColumn("shard", F.col("shard") + moves).drop("key", "left")
+            moves = F.when((F.col("shard") == node) & ~left, half).otherwise(moves)
+        points = keyed.withColumn("shard", F.col("shard") + moves).drop("key")
     return points
 
 
+def levelling_moves(loads: dict[int, float], spare: dict[int, list[tuple[float, int]]], close: float) -> dict[int, int]:
+    """Which spare points (weight, number) change shards so that all loads are within ``close``, as far as they allow.
+
+    Each step evens out two shards, one of them the fullest or the emptiest: one
+    point moves, or two are exchanged, whose weight comes nearest to half of the
+    difference.
+    """
+    loads, spare, moves = dict(loads), {k: sorted(spare.get(k, [])) for k in loads}, {}
+
+    def exchange(full: int, empty: int) -> tuple | None:
+        gap, found = loads[full] - loads[empty], None
+        nearest = gap / 2
+        for one in spare[full]:
+            k = bisect.bisect(spare[empty], (one[0] - gap / 2, 0))
+            for other in (None, *spare[empty][max(k - 1, 0) : k + 1]):
+                off = abs(one[0] - (other[0] if other else 0) - gap / 2)
+                if off < nearest:
+                    nearest, found = off, ((one, full, empty), (other, empty, full))
+        return found
+
+    for _ in range(100 * len(loads)):
+        order = sorted(loads, key=loads.__getitem__)
+        if loads[order[-1]] - loads[order[0]] <= close:
+            break
+        pairs = [(order[-1], k) for k in order[:-1]] + [(k, order[0]) for k in order[:0:-1]]
+        found = next(filter(None, (exchange(*pair) for pair in pairs)), None)
+        if not found:
+            break
+        for point, source, goal in found:
+            if point:
+                spare[source].remove(point)
+                bisect.insort(spare[goal], point)
+                loads[source] -= point[0]
+                loads[goal] += point[0]
+                moves[point[1]] = goal
+    return moves
+
+
+def _levelled(points: DataFrame, fair: float) -> DataFrame:
+    """The points with some moved to other shards; up to 32 of each shard and order of magnitude are on offer."""
+    points = saved(points, "shard-leaves")
+    loads = {r["shard"]: r["w"] for r in points.groupBy("shard").agg(F.sum("w").alias("w")).collect()}
+    ranked = points.selectExpr("shard", "point", "part", "w", "row_number() over (partition by shard, int(log2(w)) order by tie, point, part) as place")
+    offered = ranked.where(F.col("place") <= SPARE_POINTS).orderBy("shard", "w", "point", "part").collect()
+    spare: dict[int, list[tuple[float, int]]] = {}
+    for k, r in enumerate(offered):
+        spare.setdefault(r["shard"], []).append((r["w"], k))
+    moves = levelling_moves(loads, spare, fair / 1000)
+    if not moves:
+        return points
+    moved = points.sparkSession.createDataFrame([(offered[k]["point"], offered[k]["part"], goal) for k, goal in moves.items()], "point long, part int, goal int")
+    return points.join(F.broadcast(moved), ["point", "part"], "left").withColumn("shard", F.coalesce("goal", "shard")).drop("goal")
+
+
 def _numbered(rows: DataFrame, group: str) -> DataFrame:
     """``rows`` with a slot, counted from 0 in each group, in ranges of bounded size instead of one task per group."""
     ranges = max(1, math.ceil(rows.count() / ROWS_PER_RANGE))
