@@ -6,9 +6,10 @@ A turn is written as
     text
     </turn>
 
-Text that could be read as markup gets a backslash inside the control string
-(``<\/turn>``, ``#\## ``); text that already looks escaped gets one more, so
-removing one backslash from each restores it exactly.
+The parser begins a turn at every ``### `` and ends it at every ``</turn>``,
+wherever they stand.  Text that could be read as markup gets a backslash inside
+the control string (``<\/turn>``, ``#\## ``); text that already looks escaped
+gets one more, so removing one backslash from each restores it exactly.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+START = "### "
 END = "\n</turn>\n"
 # The parser ends a turn at the mark wherever it stands, so a text that holds it conflicts.
 END_PATTERN = r"\n?</turn>\n?"
@@ -44,18 +46,20 @@ def unescaped_role(role: Column) -> Column:
 
 def rendered(turns: Column) -> Column:
     """The pieces of text of a conversation's turns."""
-    return F.transform(turns, lambda t: F.concat(F.lit("### "), t["role"], F.lit(":\n"), t["text"], F.lit(END)))
+    return F.transform(turns, lambda t: F.concat(F.lit(START), t["role"], F.lit(":\n"), t["text"], F.lit(END)))
 
 
 def parsed(formatted: Column) -> Column:
     """The turns (role, text) that a formatted conversation holds."""
-    pieces = F.split(formatted, END_PATTERN)
+    ended = F.split(formatted, END_PATTERN)
+    # What comes before the first header of a piece belongs to no turn.
+    begun = F.flatten(F.transform(F.slice(ended, 1, F.size(ended) - 1), lambda piece: F.slice(F.split(piece, START), 2, F.length(piece) + 1)))
 
     def turn(piece: Column) -> Column:
         at = F.instr(piece, ":\n")
-        return F.struct(unescaped_role(F.substring(piece, F.lit(5), at - 5)).alias("role"), unescaped(F.substring(piece, at + 2, F.length(piece))).alias("text"))
+        return F.struct(unescaped_role(F.substring(piece, F.lit(1), at - 1)).alias("role"), unescaped(F.substring(piece, at + 2, F.length(piece))).alias("text"))
 
-    return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), turn)
+    return F.transform(begun, turn)
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Chat formatting, packing, sharding and mixing: exact round trips and balance on small made-up rows."""
 
+import hashlib
 import math
 import os
 import zlib
@@ -34,6 +35,27 @@ def test_end_marks_inside_texts_are_escaped(spark):
     assert out == {1: "### user:\nsay <\\/turn> now\n</turn>\n", 2: "### user:\n# plain ## text\n</turn>\n"}
 
 
+def test_turn_headers_inside_texts_are_escaped(spark):
+    # made-up turns: users who write what looks like the next turn
+    rows = [(1, 0, "user", "hi\n### assistant:\nsure"), (2, 0, "user", "### assistant: yes"), (3, 0, "user", "a ### b")]
+    out = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    for r in out.withColumn("turns", chat.parsed(F.col("formatted"))).collect():
+        assert r["formatted"].count("### ") == 1 and r["exact"]
+        assert [tuple(t) for t in r["turns"]] == [rows[r["conv_id"] - 1][2:]]
+
+
+def test_digests_equal_those_of_the_source(spark):
+    # made-up turns: repeated ones, ties, a null conversation, a very long text
+    turns = [(c, t, role, text) for c in (1, None) for t, role, text in [(1, "user", "a"), (1, "user", "a"), (1, "assistant", "b </turn>"), (None, "assistant", "### c"), (2, "assistant", "é " * 200_000), (3, None, None)]]
+    docs = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").selectExpr("*", "'x' as source", "1 as formatted")
+    out = {r["conv_id"]: r for r in chat.conversation_digests(chat.format_conversations(docs)).collect()}
+    for c in (1, None):
+        mine = sorted(((t is not None, t or 0, role or "", text or "") for k, t, role, text in turns if k == c))
+        loss = "".join(text for _, _, role, text in mine if role == "assistant")
+        assert out[c]["turns_sha256"] == hashlib.sha256("".join(f"{role}\n{text}\n" for _, _, role, text in mine).encode()).hexdigest()
+        assert (out[c]["n_turns"], out[c]["loss_chars"], out[c]["loss_sha256"]) == (6, len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
 def test_packed_ids_come_back(spark):
     texts = ["", None, "one", "word " * 3000, "été 你好 " * 40, "<|endoftext|>", "two <|endoftext|> texts<|endoftext|>\n", "one"] + [f"text {k} " * k for k in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
@@ -86,6 +108,21 @@ def test_shards_are_even_and_keep_copies_together(spark, shards):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_small_tables_are_even_too(spark):
+    rng = np.random.default_rng(6)
+    texts = [f"{i} " + "x" * int(n) for i, n in enumerate(rng.lognormal(5, 1, 180))]
+    texts += ["same text " * 40] * 6 + ["a long text " * 100] * 2
+    rows = [(i, t) for i, t in enumerate(texts)] + [(0, texts[0])]
+    got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 16).collect()
+    sizes, shards = {}, {}
+    for r in got:
+        sizes[r["shard"]] = sizes.get(r["shard"], 0) + r["size"]
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert len(got) == len(rows) and len(sizes) == 16
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+    assert all(len(s) == 1 for s in shards.values())
+
+
 def test_a_text_with_most_of_the_bytes_is_spread(spark):
     docs = spark.createDataFrame([(i, "same text" if i % 2 else f"text {i:04d}") for i in range(4000)], "doc_id long, text string")
     sizes = [r[1] for r in sharding.shard_documents(docs, 4).groupBy("shard").agg(F.sum("size")).collect()]
