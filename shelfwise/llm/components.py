@@ -24,8 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.selectExpr("u as node", "v as component").union(edges.selectExpr("v as node", "v as component").distinct())
         before = state
         both = edges.union(edges.selectExpr("v as u", "u as v"))
-        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        # What is summed up is stored before it is joined: then a node with very many links can be split over tasks.
+        smallest = saved(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest")
         larger = both.where("v > u").join(smallest, "u").selectExpr("v as u", "m as v").where("u != v").distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        least = saved(larger.groupBy("u").agg(F.min("v").alias("m")), "least")
         smaller = larger.join(least, "u").selectExpr("v as u", "m as v").where("u != v")
         edges = saved(smaller.union(least.selectExpr("u", "m as v")).distinct(), "links")

@@ -68,11 +68,13 @@ def mark_exact_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
         "recipes",
     )
     groups = recipes.groupBy("recipe").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_no")).alias("first"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    # Stored before the join, so that a text with very many copies can be split over tasks.
+    copied = saved(groups.where("group_size > 1"), "copied-texts")
+    return recipes.join(copied, "recipe", "left").select(
         "doc_id",
-        F.col("first.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row_no") == F.col("first.row_no")).alias("kept"),
+        F.when(F.isnull("first"), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        F.coalesce(F.col("row_no") == F.col("first.row_no"), F.lit(True)).alias("kept"),
         "text_sha256",
         *([F.col("row_no").alias(row)] if row else []),
     )

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.store import utf8_size
+from shelfwise.llm.store import saved, utf8_size
 from shelfwise.tables import read_table
 
 BROADCAST_STEPS = 1_000_000
@@ -60,7 +60,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     (from 0); input columns of these names are replaced.
     """
     docs = docs.drop("mix_rate", "mix_copies", "mix_copy")
-    rates = source_rates(docs, weights, temperature, epochs).selectExpr("source as mix_source", "rate as mix_rate", "steps as mix_steps").persist()
+    rates = source_rates(docs, weights, temperature, epochs).selectExpr("source as mix_source", "rate as mix_rate", "steps as mix_steps")
+    rates = saved(rates, "source-rates")
     entries = rates.agg(F.sum(F.size("mix_steps") + 10)).first()[0] or 0
     if entries <= BROADCAST_STEPS:
         rates = F.broadcast(rates)

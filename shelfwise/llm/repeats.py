@@ -276,7 +276,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep: str = "first", anch
     reach, earlier = length - anchor, keep == "first"
     keyed = docs.selectExpr("cast(doc_id as bigint) as doc_id", "coalesce(text, '') as text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     anchors = _anchors(keyed.select("row_key", "text"), length, anchor)
-    shared = anchors.groupBy("piece").count().where("count > 1").select("piece")
+    # Stored first, so both sides of the join come straight from a shuffle and a piece with very many anchors can be split.
+    shared = saved(anchors.groupBy("piece").count().where("count > 1").select("piece"), "shared-pieces")
     repeated = saved(anchors.join(shared, "piece"), "anchors")
     groups = saved(
         repeated.groupBy("piece", "around").agg(F.count("*").alias("n"), F.min(F.struct("row_key", "at")).alias("first")), "surroundings"
