@@ -129,6 +129,7 @@ class ToxicityModel:
     scores: np.ndarray
     drift: float
     decay: float
+    rate: float
     scale: float
 
     def word_scores(self, data: np.ndarray, words: Words) -> np.ndarray:
@@ -175,14 +176,14 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(first, end, after - before) for first, end, before, after in stack]
 
 
-def surprise(segments: list[tuple[int, int, float]], words: int, decay: float) -> float:
+def surprise(segments: list[tuple[int, int, float]], words: int, decay: float, rate: float) -> float:
     """How far a text's passages exceed what a text of its length holds by chance.
 
-    By extreme-value theory the best passage of n chance words passes a score s
-    about n * exp(-decay * s) times; passages that are expected less than once
-    add up their excess.
+    By extreme-value theory n chance words hold about rate * n * exp(-decay * s)
+    passages above a high score s; passages that are expected less than once add
+    up their excess.
     """
-    level = math.log(max(words, 1))
+    level = math.log(max(words, 1) * rate)
     return sum(max(0.0, decay * s - level) for _, _, s in segments)
 
 
@@ -198,9 +199,9 @@ def _text_scores(batch: pa.RecordBatch, model: ToxicityModel) -> Iterator[tuple[
         for k in range(j - i):
             a, b = texts[k], texts[k + 1]
             found = maximal_segments(scores[a:b]) if b > a else []
-            level = math.log(max(b - a, 1)) / model.decay
+            level = math.log(max(b - a, 1) * model.rate) / model.decay
             origin = offsets[i + k] - lo
-            yield surprise(found, b - a, model.decay), b - a, [(int(starts[a + x] - origin), int(ends[a + y - 1] - origin), s) for x, y, s in found if s > level]
+            yield surprise(found, b - a, model.decay, model.rate), b - a, [(int(starts[a + x] - origin), int(ends[a + y - 1] - origin), s) for x, y, s in found if s > level]
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
@@ -274,10 +275,11 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 40
     sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic").persist()
     if sample.select("toxic").distinct().count() < 2:
         sample.unpersist()
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -1.0, 1.0, 1.0)
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -1.0, 1.0, 1.0, 1.0)
     counts = _word_counts(sample).where("toxic + clean >= 3").toArrow()
     keys, scores = fit_log_odds(*(counts.column(c).to_numpy() for c in ("length", "key", "parent", "toxic", "clean")))
-    model = ToxicityModel(keys, scores, -0.25, 1.0, 1.0)
+    model = ToxicityModel(keys, scores, -0.25, 1.0, 1.0, 1.0)
+    model.decay, model.rate = chance_passages(sample.where("toxic = 0"), model)
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,6 +292,35 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 40
     return model
 
 
+def chance_passages(clean: DataFrame, model: ToxicityModel) -> tuple[float, float]:
+    """How fast high-scoring passages of clean texts get rarer with their score, and how many there are per word.
+
+    Above a high score u their scores follow an exponential law, whatever the
+    scores of single words.  u is the score that a twentieth of the passages
+    pass; a fifth of those pass it by ln(5) / decay.  A few toxic texts with a
+    wrong label hardly move either.  With fewer than 100 passages both are 1.
+    """
+    shared = clean.sparkSession.sparkContext.broadcast(model)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch.column("text"))
+            for i, j in blocks(offsets):
+                part = lowered(data[offsets[i] : offsets[j]])
+                words = split_words(part, offsets[i : j + 1] - offsets[i])
+                scores = shared.value.word_scores(part, words)
+                for a, b in zip(words.texts[:-1], words.texts[1:]):
+                    found = [s for _, _, s in maximal_segments(scores[a:b])] if b > a else []
+                    yield pa.RecordBatch.from_pydict({"words": pa.array([b - a] + [0] * len(found), pa.int64()), "score": pa.array([None, *found], pa.float64())})
+
+    found = clean.select("text").mapInArrow(find, "words long, score double")
+    n, words, high = found.agg(F.count("score"), F.sum("words"), F.percentile_approx("score", [0.95, 0.99], 10_000)).first()
+    if n < 100 or high[1] <= high[0]:
+        return 1.0, 1.0
+    decay = math.log(5) / (high[1] - high[0])
+    return decay, 0.05 * n / words * math.exp(decay * high[0])
+
+
 def best_cut(surprises: np.ndarray, toxic: np.ndarray) -> float:
     """The surprise that best separates the labels, each label weighing the same."""
     order = np.argsort(surprises)

@@ -1,5 +1,6 @@
 """Language, toxicity and quality: held-out accuracy and brute-force counts."""
 
+import math
 import os
 import re
 from collections import Counter
@@ -57,6 +58,23 @@ def test_maximal_segments_against_the_definition():
         assert np.allclose([s for _, _, s in got], [s for _, _, s in want])
 
 
+def test_chance_passages_are_as_rare_as_predicted(spark):
+    """Random words with random scores, none of them toxic: high-scoring passages occur about as often as the law says."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"{'bad' if x < 0.2 else 'good'}{int(x * 1000):03d}" for x in rng.random(200)) for _ in range(1500)]
+    words = np.frombuffer("".join(f"bad{k:03d}" for k in range(200)).encode(), np.uint8)
+    keys = [key for _, _, key in toxicity.prefix_keys(words, np.arange(0, 1200, 6), np.arange(6, 1201, 6))]
+    keys = np.unique(np.concatenate(keys))
+    model = toxicity.ToxicityModel(keys, rng.uniform(1, 2, len(keys)), -0.8, 1.0, 1.0, 1.0)
+    clean = spark.createDataFrame([(t,) for t in texts], "text string")
+    model.decay, model.rate = toxicity.chance_passages(clean.limit(700), model)
+    for expected in (0.3, 0.1):
+        level = math.log(200 * model.rate / expected) / model.decay
+        scored = toxicity.score_toxicity(clean.selectExpr("1L as doc_id", "text"), model).select("passages").collect()
+        found = sum(p["score"] > level for r in scored for p in r["passages"]) / len(texts)
+        assert 0.5 * expected < found < 2 * expected
+
+
 def test_toxicity_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", 1), (None, "a word", 1)], "doc_id long, text string, toxic int")
     model = toxicity.train_toxicity_model(docs, docs)
