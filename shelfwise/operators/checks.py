@@ -120,19 +120,16 @@ def _dups(df: DataFrame, table: str, cols: list[str], rule: str) -> DataFrame:
     )
 
 
-def _nulls(df: DataFrame, table: str, col: str) -> DataFrame:
-    return (
-        df.where(F.col(col).isNull())
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 0)
-        .select(
-            F.lit(table).alias("table_name"),
-            F.lit(col).alias("column_name"),
-            F.lit("PK_NULL").alias("rule"),
-            F.lit(None).cast("string").alias("value"),
-            "occurrences",
-        )
-    )
+def _broken_values(df: DataFrame, table: str, key: str | None, limits: dict[str, int]) -> DataFrame:
+    """Null keys and texts beyond their length limit, all found in one scan of the table."""
+    def broken(column: str, rule: str, wrong) -> F.Column:
+        return F.when(wrong, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.col(column).alias("value")))
+
+    found = [broken(c, "LENGTH", F.char_length(c) > limit) for c, limit in limits.items()]
+    if key:
+        found.append(broken(key, "PK_NULL", F.col(key).isNull()))
+    rows = df.select(F.explode(F.array_compact(F.array(*found))).alias("found")).groupBy("found").agg(F.count(F.lit(1)).alias("occurrences"))
+    return rows.select(F.lit(table).alias("table_name"), "found.*", "occurrences")
 
 
 def _missing_refs(child: DataFrame, table: str, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
@@ -152,30 +149,13 @@ def _missing_refs(child: DataFrame, table: str, col: str, parent: DataFrame, par
     )
 
 
-def _too_long(df: DataFrame, table: str, col: str, limit: int) -> DataFrame:
-    return (
-        df.where(F.char_length(col) > limit)
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .select(
-            F.lit(table).alias("table_name"),
-            F.lit(col).alias("column_name"),
-            F.lit("LENGTH").alias("rule"),
-            F.col(col).alias("value"),
-            "occurrences",
-        )
-    )
-
-
 def master_constraint_violations(
     products: DataFrame, suppliers: DataFrame, links: DataFrame, safety_stock: DataFrame
 ) -> DataFrame:
     """Primary-key, unique, foreign-key and length violations of the master data."""
     parts = [
         _dups(products, "products", ["sku_id"], "PK_DUPLICATE"),
-        _nulls(products, "products", "sku_id"),
         _dups(suppliers, "suppliers", ["supplier_id"], "PK_DUPLICATE"),
-        _nulls(suppliers, "suppliers", "supplier_id"),
         _dups(links, "product_supplier", ["sku_id", "supplier_id"], "UNIQUE_DUPLICATE"),
         _dups(safety_stock, "safety_stock", ["sku_id", "warehouse_id"], "UNIQUE_DUPLICATE"),
         _missing_refs(links, "product_supplier", "sku_id", products, "sku_id"),
@@ -183,9 +163,8 @@ def master_constraint_violations(
         _missing_refs(safety_stock, "safety_stock", "sku_id", products, "sku_id"),
     ]
     tables = {"products": products, "suppliers": suppliers, "product_supplier": links, "safety_stock": safety_stock}
-    for table, limits in LENGTH_LIMITS.items():
-        for col, limit in limits.items():
-            parts.append(_too_long(tables[table], table, col, limit))
+    keys = {"products": "sku_id", "suppliers": "supplier_id"}
+    parts += [_broken_values(df, table, keys.get(table), LENGTH_LIMITS.get(table, {})) for table, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

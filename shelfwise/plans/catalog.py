@@ -144,8 +144,8 @@ def demo_reports(spark: SparkSession, schema: str, date: str, store_id: str, n:
     out = None
     for report, df in parts.items():
         ordered = df.select(F.to_json(F.struct(*df.columns)).alias("content"))
-        rows = ordered.withColumn("row_no", F.monotonically_increasing_id()).select(
-            F.lit(report).alias("report"), "row_no", "content"
-        )
+        # Every report is short, so one task numbers its rows from 0 in their order.
+        place = F.expr("cast(row_number() over (order by place) - 1 as bigint)")
+        rows = ordered.withColumn("place", F.monotonically_increasing_id()).select(F.lit(report).alias("report"), place.alias("row_no"), "content")
         out = rows if out is None else out.unionByName(rows)
     return out

@@ -24,14 +24,21 @@ def _melt(df: DataFrame, section: str, subject: str | None) -> DataFrame:
 
 
 def store_order_profile(orders: DataFrame) -> DataFrame:
-    """Per store over all dates: lines, distinct orders and SKUs, units, mean quantity."""
-    return orders.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(F.when(F.col("sku_id") != "", F.col("sku_id"))).alias("skus"),
-        F.sum(F.col("quantity").cast("bigint")).alias("units"),
-        F.avg("quantity").alias("mean_quantity"),
+    """Per store over all dates: lines, distinct orders and SKUs, units, mean quantity.
+
+    Lines are summed per store and order first, and SKUs per store apart from
+    them, so no line is multiplied for the two distinct counts.
+    """
+    by_order = orders.groupBy("store_id", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity").cast("bigint")).alias("units"), F.count("quantity").alias("counted")
+    )
+    totals = by_order.groupBy("store_id").agg(
+        F.sum("lines").alias("lines"), F.count("order_id").alias("orders"), F.lit(0).cast("bigint").alias("skus"), F.sum("units").alias("units"), F.sum("counted").alias("counted")
     )
+    held = orders.select("store_id", "sku_id").where("sku_id != ''").distinct().groupBy("store_id").agg(F.count(F.lit(1)).alias("skus"))
+    skus = held.selectExpr("store_id", "0L as lines", "0L as orders", "skus", "cast(null as bigint) as units", "0L as counted")
+    both = totals.union(skus).groupBy("store_id").agg(*[F.sum(c).alias(c) for c in totals.columns[1:]])
+    return both.select("store_id", "lines", "orders", "skus", "units", F.expr("units / nullif(counted, 0)").alias("mean_quantity"))
 
 
 def warehouse_profile(stock: DataFrame) -> DataFrame:
