@@ -15,8 +15,8 @@ from shelfwise.operators.stock import DEFAULT_AVAILABLE, DEFAULT_RESERVED, stock
 STOCK_CELLS = ["snapshot_date", "warehouse_id", "sku_id", "available_stock", "reserved_stock", "safety_stock", "file_date"]
 
 
-def warehouse_stock_below_safety(stock: DataFrame, safety_stock: DataFrame) -> DataFrame:
-    """Free stock of a SKU in a warehouse below the level declared for exactly that pair, per file date.
+def free_stock_and_levels(stock: DataFrame, safety_stock: DataFrame) -> DataFrame:
+    """Free stock of a SKU in a warehouse with the level declared for exactly that pair, per file date.
 
     Exact repeated rows count once; rows without both quantities are skipped.
     The rows are shuffled once, for removing repeats and summing alike.
@@ -26,11 +26,12 @@ def warehouse_stock_below_safety(stock: DataFrame, safety_stock: DataFrame) -> D
     free = whole_number("available_stock", "bigint") - whole_number("reserved_stock", "bigint")
     totals = rows.select(*key, free.alias("free")).where("free is not null").groupBy(*key).agg(F.sum("free").alias("free_stock"))
     levels = safety_stock.groupBy("sku_id", "warehouse_id").agg(F.max("safety_stock_level").alias("safety_level"))
-    return (
-        totals.join(levels, ["sku_id", "warehouse_id"])
-        .where("free_stock < safety_level")
-        .select(*key, "free_stock", "safety_level", (F.col("safety_level") - F.col("free_stock")).alias("shortage"))
-    )
+    return totals.join(levels, ["sku_id", "warehouse_id"]).select(*key, "free_stock", "safety_level")
+
+
+def warehouse_stock_below_safety(stock: DataFrame, safety_stock: DataFrame) -> DataFrame:
+    """Where a warehouse's free stock of a SKU lies below its own safety level, per file date."""
+    return free_stock_and_levels(stock, safety_stock).where("free_stock < safety_level").withColumn("shortage", F.col("safety_level") - F.col("free_stock"))
 
 
 def stockout_before_delivery(

@@ -62,7 +62,9 @@ def safety_levels(safety_stock: DataFrame) -> DataFrame:
 
 
 def _in_dates(col: str, date):
-    """Filter on a date column for one date or an inclusive (first, last) range."""
+    """Filter on a date column for one date, an inclusive (first, last) range, or all dates (None)."""
+    if date is None:
+        return F.lit(True)
     if isinstance(date, tuple):
         return (F.col(col) >= as_date(date[0])) & (F.col(col) <= as_date(date[1]))
     return F.col(col) == as_date(date)
@@ -142,6 +144,14 @@ def stock_per_sku_sum(stock: DataFrame, safety_stock: DataFrame | None, date: st
     )
 
 
+def known_stock(stock: DataFrame, safety_stock: DataFrame | None) -> DataFrame:
+    """The stock figure of every SKU on every file date on which it has a usable row; no defaults."""
+    totals = snapshot_totals(stock, None).where("usable_rows > 0")
+    return resolve_stock(_with_master_safety(totals, safety_stock)).select(
+        "file_date", "sku_id", (F.col("available_stock") - F.col("reserved_stock")).alias("free_stock"), "safety_stock"
+    )
+
+
 def stock_for_skus(skus: DataFrame, stock: DataFrame, safety_stock: DataFrame | None, date) -> DataFrame:
     """Stock for given (order_date, sku_id) rows, from the same date's snapshot.
 

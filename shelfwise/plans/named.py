@@ -7,9 +7,11 @@ lazy DataFrame.  They are the entry points a scheduler or a notebook calls.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import audit, catalog, checks, demand, exceptions, history, orders, outlook, profile, replenishment, reports, stock, summary
+from shelfwise.operators import assortment, audit, availability, budget, catalog, checks, demand, exceptions, forecast, history, orders, outlook, profile, replenishment, reports, stock, summary
 from shelfwise.plans import daily, ingest, profiling, raw_day, verify
 from shelfwise.sources import raw_orders
 from shelfwise.sources import stock_files as raw_stock
@@ -382,3 +384,56 @@ def daily_run_from_raw_files(spark: SparkSession, root: str, date: str = UPLOAD_
     t = Tables(spark, root)
     store = daily.ResultStore(spark, new_work_dir(spark, "raw-day"))
     return raw_day.run_from_files(t.landing_files, t.stock_files, t, store, date, run_ts or run_timestamp(date))
+
+
+def abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return assortment.abc_classes(t.store_orders, t.products)
+
+
+def outlier_order_lines(spark: SparkSession, root: str, factor: float = 10) -> DataFrame:
+    return assortment.outlier_order_lines(Tables(spark, root).store_orders, factor)
+
+
+def sales_with_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return assortment.sales_with_subtotals(t.store_orders, t.products)
+
+
+def skus_bought_together(spark: SparkSession, root: str, least_orders: int = 5) -> DataFrame:
+    return assortment.skus_bought_together(Tables(spark, root).store_orders, least_orders)
+
+
+def sku_corrections(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return assortment.sku_corrections(t.store_orders, t.products)
+
+
+def stock_at_order_time(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return availability.stock_at_order_time(t.store_orders, t.stock_snapshots, t.safety_stock)
+
+
+def understocked_periods(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return availability.understocked_periods(t.stock_snapshots, t.safety_stock, t.store_orders)
+
+
+def warehouse_transfers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return availability.warehouse_transfers(t.stock_snapshots, t.safety_stock)
+
+
+def orders_within_budget(spark: SparkSession, root: str, date: str = DEFAULT_DATE, limit: Decimal | None = None) -> DataFrame:
+    return budget.orders_within_budget(order_lines(spark, root, date), limit)
+
+
+def sparse_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.sparse_demand_forecast(Tables(spark, root).store_orders)
+
+
+def replenishment_backtest(spark: SparkSession, root: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST) -> DataFrame:
+    t = Tables(spark, root)
+    return forecast.replenishment_backtest(
+        t.store_orders, t.stock_snapshots, t.safety_stock, one_supplier_per_sku(spark, root), first, last
+    )
