@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import assortment, audit, availability, budget, catalog, checks, demand, exceptions, forecast, history, orders, outlook, profile, replenishment, reports, stock, summary
+from shelfwise.operators import assortment, audit, availability, budget, catalog, checks, demand, exceptions, forecast, history, orders, outlook, profile, replenishment, reports, sketches, stock, summary
 from shelfwise.plans import daily, ingest, profiling, raw_day, verify
 from shelfwise.sources import raw_orders
 from shelfwise.sources import stock_files as raw_stock
@@ -20,6 +20,7 @@ from shelfwise.sinks import supplier_files
 from shelfwise.sinks.storage import exists
 from shelfwise.sinks.tables import replace_date
 from shelfwise.streaming import demand as streaming_demand
+from shelfwise.streaming import shortage
 from shelfwise.streaming import ingest as streaming_ingest
 from shelfwise.streaming import stock as streaming_stock
 from shelfwise.tables import DEMAND_HISTORY, INPUT_TABLES, PLACED_ORDERS, Tables, read_table, table_path
@@ -437,3 +438,15 @@ def replenishment_backtest(spark: SparkSession, root: str, first: str = BACKFILL
     return forecast.replenishment_backtest(
         t.store_orders, t.stock_snapshots, t.safety_stock, one_supplier_per_sku(spark, root), first, last
     )
+
+
+def distinct_by_date_range(spark: SparkSession, root: str) -> DataFrame:
+    store = new_work_dir(spark, "date-summaries")
+    sketches.summarise_new_dates(Tables(spark, root).store_orders, store)
+    return sketches.distinct_by_date_range(sketches.read_summaries(spark, store))
+
+
+def streaming_orders_without_stock(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "streaming-shortage")
+    shortage.land_orders_and_stock(spark, table_path(root, "store_orders"), table_path(root, "stock_snapshots"), f"{work}/out", f"{work}/checkpoint")
+    return shortage.orders_without_stock(spark, f"{work}/out")
