@@ -282,7 +282,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep: str = "first", anch
     groups = saved(
         repeated.groupBy("piece", "around").agg(F.count("*").alias("n"), F.min(F.struct("row_key", "at")).alias("first")), "surroundings"
     )
-    kinds = groups.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    kinds = saved(groups.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1"), "kinds")
     wanted = groups.join(kinds, "piece").selectExpr("first.row_key", "first.at", "piece", "around", f"kinds > {GROUP_PIECES} as many")
     pieces = saved(_surroundings(keyed.select("row_key", "text"), wanted, length, anchor), "pieces")
     starts = _compared(pieces.where("not many"), reach, earlier).union(_halved(pieces.where("many"), reach, earlier))
