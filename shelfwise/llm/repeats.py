@@ -216,7 +216,7 @@ def _halved(pieces: DataFrame, reach: int, earlier: bool) -> DataFrame:
         same = keyed.join(extents.where("n > 1").select(*group, F.col("one.place").alias("first")), group)
         same = same.where("place != first") if earlier else same
         found = found.union(saved(same.select("piece", "around", "low", "high"), "found"))
-        shared = extents.groupBy("piece", "a", "core").count().where("count > 1").drop("count")
+        shared = saved(extents.groupBy("piece", "a", "core").count().where("count > 1").drop("count"), "shared-cores")
         alive = saved(
             extents.where("a < one.b")
             .join(shared, ["piece", "a", "core"])
