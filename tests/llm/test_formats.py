@@ -141,6 +141,28 @@ def test_sources_reach_their_weights(spark):
     assert sum(copies) == counts["small"]
 
 
+def test_copies_equal_those_drawn_one_by_one(spark):
+    """Each count against a plain inversion, with repeated rows, a null text, a null source and a very long text."""
+    rows = [(i, f"text {i}", "ab"[i % 2]) for i in range(200)] + [(7, "text 7", "b")] * 2 + [(900, None, "a"), (901, "é " * 500_000, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    draws = dict(map(tuple, docs.selectExpr("doc_id", "(shiftrightunsigned(xxhash64(17, doc_id, text), 11) + 0.5D) / 9007199254740992D").collect()))
+    size = {}
+    for _, text, source in rows:
+        size[source] = size.get(source, 0) + len((text or "").encode()) + 1
+    want = {}
+    for i, _, source in rows:
+        rate = math.sqrt(size[source]) / sum(map(math.sqrt, size.values())) * sum(size.values()) / size[source]
+        copies, chance = 0, math.exp(-rate)
+        below = chance
+        while below < draws[i]:
+            copies += 1
+            chance *= rate / copies
+            below += chance
+        want[i] = want.get(i, 0) + copies
+    got = {r["doc_id"]: r["count"] for r in mixing.mix_sources(docs).groupBy("doc_id").count().collect()}
+    assert got == {i: n for i, n in want.items() if n}
+
+
 def test_poisson_steps():
     for rate in (0.0, 0.3, 4.0, 900.0):
         steps = mixing.poisson_steps(rate)
