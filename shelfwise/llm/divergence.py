@@ -222,7 +222,8 @@ def _ranked(rows: DataFrame, part: str) -> DataFrame:
 
 
 def _typical_terms(postings: DataFrame, groups: DataFrame, top: int) -> DataFrame:
-    shares = postings.drop("lang").join(groups, "code").select("lang", "source", F.col("term").alias("item"), share("n", "total", "terms").alias("p"), share("lang_n", "lang_total", "terms").alias("q"))
+    # The stored postings are compressed so well that Spark would take them for the smaller side, and broadcast them.
+    shares = postings.drop("lang").join(F.broadcast(groups), "code").select("lang", "source", F.col("term").alias("item"), share("n", "total", "terms").alias("p"), share("lang_n", "lang_total", "terms").alias("q"))
     return _ranked(shares.where("p > q").withColumn("value", distance("p", "q")), "term").where(F.col("rank") <= top)
 
 
@@ -235,7 +236,7 @@ def _source_pairs(frequencies: DataFrame, postings: DataFrame, groups: DataFrame
     # Terms that occur equally often in a source are equally far from sources without them.
     counts = postings.groupBy("code", "n").agg(F.count("*").alias("alike"))
     alone = (
-        counts.join(pairs, "code")
+        counts.hint("merge").join(pairs, "code")
         .withColumn("p", share("n", "total", "terms"))
         .groupBy("code", "other")
         .agg(F.sum(F.col("alike") * (distance("p", "q0") - distance("p0", "q0"))).alias("part"))

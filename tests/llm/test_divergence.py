@@ -91,3 +91,12 @@ def test_runs_merge_to_the_same_counts():
 def test_shares_stay_exact_for_huge_counts():
     n, weight = np.array([0, 5, 10**15, 3 * 10**12]), np.array([7, 10, 10**15 + 10, 9 * 10**15])
     assert divergence.whole_shares(n, weight).tolist() == [1 + 10**9 * (a + 2) // b for a, b in zip(n.tolist(), weight.tolist())]
+
+
+def test_only_the_few_sources_are_broadcast(spark, scratch_dir):
+    """Stored postings look small, however many rows they hold."""
+    columns = "code long, lang string, source string, total long, terms long, lang_total long"
+    groups = spark.createDataFrame([(0, "en", "a", 9, 2, 9)], columns)
+    spark.range(100).selectExpr("'en' as lang", "'t' || id as term", "id as lang_n", "0L as code", "id as n").write.parquet(f"{scratch_dir}/postings")
+    plan = divergence._typical_terms(spark.read.parquet(f"{scratch_dir}/postings"), groups, 10)._jdf.queryExecution().sparkPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
