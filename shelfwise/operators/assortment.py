@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.running import with_running_totals
+from shelfwise.sinks.tables import stage
 
 MOST_EDITS = 2
 
@@ -89,12 +90,21 @@ def _shortened(text: Column) -> Column:
     return F.transform(places, lambda k: F.concat(F.substring(text, F.lit(1), k - 1), F.substring(text, k + 1, F.length(text))))
 
 
-def _with_traces(ids: DataFrame) -> DataFrame:
-    """One row per text ``plain`` and hash of what is left of it without up to two characters."""
-    once = _shortened(F.col("plain"))
-    twice = F.flatten(F.transform(once, _shortened))
-    left = F.array_distinct(F.concat(F.array("plain"), once, twice))
-    return ids.select("plain", F.explode(F.transform(left, lambda x: F.xxhash64(x))).alias("trace"))
+def _with_traces(texts: DataFrame, edits: int) -> DataFrame:
+    """One row per text ``plain`` and hash of what is left of it without up to ``edits`` characters."""
+    shorter = left = F.array("plain")
+    for _ in range(edits):
+        shorter = F.array_distinct(F.flatten(F.transform(shorter, _shortened)))
+        left = F.concat(left, shorter)
+    return texts.select("plain", F.explode(F.transform(left, lambda x: F.xxhash64(x))).alias("trace"))
+
+
+def _close(sought: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    """(plain, near, distance) for texts of the two sides up to ``edits`` apart."""
+    # One text has many traces, so neither side is small, however small its table is.
+    near = _with_traces(known, edits).withColumnRenamed("plain", "near")
+    met = _with_traces(sought, edits).hint("merge").join(near, "trace").select("plain", "near").distinct()
+    return met.withColumn("distance", F.levenshtein("plain", "near", edits)).where("distance >= 0")
 
 
 def sku_corrections(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -102,30 +112,37 @@ def sku_corrections(orders: DataFrame, products: DataFrame) -> DataFrame:
 
     Two texts within two edits are equal once up to two characters are taken
     out of each.  So ids meet by what is left of them, not all with all, and the
-    exact distance decides.  An id longer than every product id by more than two
-    characters has no match and is not looked up.
+    exact distance decides.  Ids that equal a product id but for case and spaces
+    are found first, then those one edit away, and only the rest are compared at
+    two edits, where ids have by far the most neighbours.  An id longer than
+    every product id by more than two characters has no match and is not looked up.
     """
     plain = F.upper(F.trim("sku_id"))
-    unknown = (
+    sold = (
         orders.where("sku_id != ''")
         .groupBy("sku_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("units"))
-        .join(products.select("sku_id").distinct(), "sku_id", "left_anti")
-        .withColumn("plain", plain)
     )
+    # Stored first, or Spark would look up every order line and not every id.
+    counted, _ = stage(sold, "sold-skus")
+    unknown = counted.hint("merge").join(products.select("sku_id").distinct(), "sku_id", "left_anti").withColumn("plain", plain)
     known = products.select("sku_id", plain.alias("plain"))
     longest = known.agg(F.max(F.length("plain")).alias("longest"))
-    sought = unknown.select("plain").distinct().join(F.broadcast(longest)).where(F.length("plain") <= F.col("longest") + MOST_EDITS)
-    met = _with_traces(sought).join(_with_traces(known.select("plain").distinct()).withColumnRenamed("plain", "near"), "trace").select("plain", "near").distinct()
-    close = met.withColumn("distance", F.levenshtein("plain", "near", MOST_EDITS)).where("distance >= 0")
+    sought = unknown.select("plain").distinct().join(F.broadcast(longest)).where(F.length("plain") <= F.col("longest") + MOST_EDITS).select("plain")
+    close = None
+    for edits in range(MOST_EDITS + 1):
+        found, _ = stage(_close(sought, known.select("plain").distinct(), edits), "near-skus")
+        sought = sought.hint("merge").join(found, "plain", "left_anti")
+        close = found if close is None else close.union(found)
     nearest = (
-        close.join(known.select(F.col("plain").alias("near"), F.col("sku_id").alias("product")), "near")
+        close.hint("merge")
+        .join(known.select(F.col("plain").alias("near"), F.col("sku_id").alias("product")), "near")
         .groupBy("plain", "distance")
         .agg(F.count(F.lit(1)).alias("candidates"), F.min("product").alias("product"))
         .groupBy("plain")
         .agg(F.min(F.struct("distance", "candidates", "product")).alias("best"))
     )
-    return unknown.join(nearest, "plain", "left").select(
+    return unknown.hint("merge").join(nearest, "plain", "left").select(
         "sku_id", "best.distance", F.coalesce("best.candidates", F.lit(0).cast("bigint")).alias("candidates"),
         F.when(F.col("best.candidates") == 1, F.col("best.product")).alias("suggestion"), "lines", "units",
     )
