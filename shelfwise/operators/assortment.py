@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.running import with_running_totals
+from shelfwise.operators.spread import ROWS_PER_TASK
 from shelfwise.sinks.tables import stage
 
 MOST_EDITS = 2
@@ -46,21 +47,22 @@ def outlier_order_lines(orders: DataFrame, factor: float) -> DataFrame:
 def sales_with_subtotals(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Units, value and distinct orders per store, category and date, and for every subset of these columns.
 
-    Lines are first summed per order, so the eight groupings multiply orders
-    and not lines.
+    All lines of an order are in one task, which sums them for each of the eight
+    groupings.  So an order counts once per group without another shuffle, and
+    only the sums of the groups are sent on.
     """
     amount = F.coalesce(F.col("quantity").cast("bigint") * F.col("unit_price"), F.lit(0)).cast("decimal(31,2)")
-    by_order = (
-        orders.join(products.select("sku_id", "category", "unit_price"), "sku_id")
-        .groupBy("store_id", "category", "order_date", "order_id")
-        .agg(F.sum(F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))).alias("units"), F.sum(amount).alias("sales"))
-    )
-    keys = ["store_id", "category", "order_date"]
-    sums = by_order.cube(*keys).agg(
-        *[(F.grouping(k) == 1).alias(name) for k, name in zip(keys, ("all_stores", "all_categories", "all_dates"))],
-        F.sum("units").alias("units"), F.sum("sales").cast("decimal(31,2)").alias("sales"), F.count_distinct("order_id").alias("orders"),
-    )
-    return sums.where("orders > 0")
+    priced = orders.join(products.select("sku_id", "category", "unit_price").hint("shuffle_hash"), "sku_id")
+    lines = priced.select("order_id", "store_id", "category", "order_date", F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("units"), amount.alias("sales"))
+    tasks = max(1, -(-orders.count() // (ROWS_PER_TASK // 2)))
+    keys = {"store_id": "all_stores", "category": "all_categories", "order_date": "all_dates"}
+    sums = [F.sum("units").alias("units"), F.sum("sales").cast("decimal(31,2)").alias("sales")]
+    by_order = lines.repartition(tasks, "order_id").groupBy("order_id", *keys).agg(*sums)
+    grouped = by_order.withColumn("grouping", F.explode(F.array(*map(F.lit, range(2 ** len(keys))))))
+    grouped = grouped.withColumns({name: F.col("grouping").bitwiseAND(1 << k) != 0 for k, name in enumerate(keys.values())})
+    grouped = grouped.withColumns({k: F.when(~F.col(name), F.col(k)) for k, name in keys.items()})
+    once = grouped.groupBy("order_id", *keys, *keys.values()).agg(*sums)
+    return once.groupBy(*keys, *keys.values()).agg(*sums, F.count("order_id").alias("orders")).where("orders > 0")
 
 
 def skus_bought_together(orders: DataFrame, least_orders: int) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Reports over all order lines: corrected SKU ids."""
+"""Reports over all order lines: corrected SKU ids, and tasks of even size."""
 
 import itertools
 import random
 
 from shelfwise.operators import assortment
+from shelfwise.operators.orders import duplicate_order_lines
+from shelfwise.operators.spread import spread
 
 
 def edits(a, b):
@@ -38,3 +40,13 @@ def test_ids_are_not_broadcast_with_all_their_traces(spark, scratch_dir):
     ids = spark.read.parquet(f"{scratch_dir}/ids")
     plan = assortment._close(*[ids.selectExpr("sku_id as plain")] * 2, 2)._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_tasks_do_not_grow_with_the_table(spark):
+    assert spread(spark.range(1000), "id", size=90).rdd.getNumPartitions() == 12
+    assert spread(spark.range(0), "id").count() == 0
+    columns = "order_id string, store_id string, sku_id string, quantity int, order_timestamp string, order_date date"
+    lines = spark.createDataFrame([], columns)
+    products = spark.createDataFrame([], "sku_id string, category string, unit_price decimal(10,2)")
+    for result in (duplicate_order_lines(lines), assortment.sales_with_subtotals(lines, products)):
+        assert "RepartitionByExpression" in result._jdf.queryExecution().optimizedPlan().toString()
