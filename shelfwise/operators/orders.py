@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import as_date, order_timestamp
+from shelfwise.operators.spread import spread
 
 ORDER_COLUMNS = ["order_id", "store_id", "sku_id", "quantity", "order_timestamp", "order_date"]
 
@@ -75,11 +76,12 @@ def late_order_lines(orders: DataFrame) -> DataFrame:
 def duplicate_order_lines(orders: DataFrame) -> DataFrame:
     """Distinct lines occurring at least twice, with their number of copies.
 
-    Grouping by all six columns treats nulls as equal; the count is a
-    partial aggregate, so repeated lines are folded before the shuffle.
+    Grouping by all six columns treats nulls as equal.  Few lines are repeated,
+    so lines are dealt to tasks before they are counted.
     """
     return (
-        orders.groupBy(*ORDER_COLUMNS)
+        spread(orders.select(*ORDER_COLUMNS), *ORDER_COLUMNS)
+        .groupBy(*ORDER_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
