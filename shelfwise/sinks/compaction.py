@@ -73,7 +73,7 @@ def compact_zone(spark: SparkSession, zone: str, target: str, file_bytes: int =
     dealt = old.join(F.broadcast(files), "order_date").withColumn("deal", F.pmod(F.xxhash64("order_id", "order_timestamp"), F.greatest("files", F.lit(1))))
     out = f"{target}/run-{uuid.uuid4().hex}"
     records = [c for c in COLUMNS if c != "order_date"]
-    dealt.repartition("order_date", "deal").select(F.col("order_date").alias("date"), *records).write.partitionBy("date").json(out)
+    dealt.repartition("order_date", "deal").select(F.col("order_date").alias("date"), *records).write.partitionBy("date").json(out, compression="gzip")
     before, after = _fingerprints(old), _fingerprints(_read(spark, out, [f"{out}/{name}" for name in todo if name in file_names(spark, out)]))
     if before != after:
         raise RowsDifferError(f"the files in {out} differ from those in {zone}; no date was replaced")

@@ -110,3 +110,10 @@ def test_named_query_reads_all_dates(spark):
     root = os.path.join(data_dir(), "sf0.001")
     dates = read_table(spark, root, "store_orders").select("order_date").distinct().count()
     assert named.distinct_by_date_range(spark, root).count() == dates * (dates + 1) // 2
+
+
+def test_rewritten_files_are_compressed(spark, scratch_dir):
+    _write_zone(spark, f"{scratch_dir}/zone", [("o", "S", "a", 1, None, D1)])
+    compaction.compact_zone(spark, f"{scratch_dir}/zone", f"{scratch_dir}/target")
+    files = [r["file"] for r in compaction.read_zone(spark, f"{scratch_dir}/zone", f"{scratch_dir}/target").collect()]
+    assert files and all(f.endswith(".json.gz") for f in files)
