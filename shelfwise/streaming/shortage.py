@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import whole_number
 from shelfwise.operators.demand import has_sku
+from shelfwise.operators.spread import spread
 from shelfwise.sinks.storage import exists
 from shelfwise.streaming.changelog import batch_writer, read_all, run_until_caught_up, stream_path
 from shelfwise.streaming.stock import STOCK_SCHEMA
@@ -28,7 +29,7 @@ def _known(stock: DataFrame) -> DataFrame:
 
 def _distinct_writer(path: str):
     write = batch_writer(path)
-    return lambda batch, batch_id: write(batch.distinct(), batch_id)
+    return lambda batch, batch_id: write(spread(batch, *batch.columns).distinct(), batch_id)
 
 
 def land_orders_and_stock(spark: SparkSession, orders: str, stock: str, out: str, checkpoint: str, files_per_batch: int = 1000) -> None:
@@ -45,4 +46,7 @@ def orders_without_stock(spark: SparkSession, out: str) -> DataFrame:
         read_all(spark, f"{out}/{name}", f"{schema}, batch_id long").drop("batch_id") if exists(spark, f"{out}/{name}") else spark.createDataFrame([], schema)
         for name, schema in (("lines", LINE_SCHEMA), ("known", KNOWN_SCHEMA))
     )
-    return lines.join(known, ["sku_id", "order_date"], "left_anti").select("order_id", "store_id", "sku_id", "quantity", "order_date")
+    keys = ["sku_id", "order_date"]
+    # An anti join would be done before the lines are dealt to tasks of even size.
+    looked_up = spread(lines, *keys).join(known.distinct().withColumn("known", F.lit(True)).hint("merge"), keys, "left")
+    return looked_up.where("known is null").select("order_id", "store_id", "sku_id", "quantity", "order_date")

@@ -117,3 +117,8 @@ def test_rewritten_files_are_compressed(spark, scratch_dir):
     compaction.compact_zone(spark, f"{scratch_dir}/zone", f"{scratch_dir}/target")
     files = [r["file"] for r in compaction.read_zone(spark, f"{scratch_dir}/zone", f"{scratch_dir}/target").collect()]
     assert files and all(f.endswith(".json.gz") for f in files)
+
+
+def test_lines_are_dealt_to_tasks_before_their_stock_is_looked_up(spark, scratch_dir):
+    plan = shortage.orders_without_stock(spark, f"{scratch_dir}/nothing")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("RepartitionByExpression")
