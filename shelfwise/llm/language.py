@@ -136,16 +136,16 @@ def size_class(text: Column) -> Column:
     return F.floor(F.log2(F.greatest(F.octet_length(text), F.lit(1)))).cast("int")
 
 
-def score_floors(labelled: DataFrame, model: LanguageModel, per_language: int = 600) -> list[float]:
+def score_floors(labelled: DataFrame, model: LanguageModel) -> list[float]:
     """For each size class, the score under which a text is in none of the model's languages.
 
-    ``labelled`` are texts that the model was not trained on.  The floor is half
+    ``labelled`` are texts that the model was not trained on; all of them count.  The floor is half
     of what all but one in a hundred of them reach, so clean texts stay above it.
     Short texts score lower and have lower floors; a class with under 20
     labelled texts has the floor of the next shorter one.
     """
     usable = labelled.select("doc_id", "text", "lang").where(F.col("text").rlike(r"\p{L}")).where(F.col("lang").isin(model.languages))
-    scored = identify_languages(bounded_sample(usable, "lang", per_language), model)
+    scored = identify_languages(usable, model)
     rows = scored.groupBy(size_class(F.col("text")).alias("size")).agg(F.count("*").alias("texts"), F.percentile_approx("score", 0.01).alias("low")).where("texts >= 20").collect()
     low = {r["size"]: r["low"] / 2 for r in rows}
     floors = [0.0]

@@ -137,3 +137,12 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality.judge_fertility(docs, quality.default_vocabulary()).count() == 0
     assert language.identify_languages(docs, None).count() == 0
+
+
+def test_score_floors_count_every_labelled_text(spark):
+    """30 long texts among 5,000 short ones are enough for a floor of their own."""
+    weights = np.full((1 << language.HASH_BITS, 1), 0.01, np.float32)
+    rows = [(k, f"word {k}", "en") for k in range(5000)] + [(9000 + k, " ".join(f"{k * j}th" for j in range(300)), "en") for k in range(1, 31)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    floors = language.score_floors(docs, language.LanguageModel(["en"], weights))
+    assert floors[-1] > 2 * floors[3] > 0
