@@ -25,6 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None when it is not on a mounted disk."""
+    fs, p = _fs(spark, path)
+    uri = fs.makeQualified(p).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def file_names(spark: SparkSession, path: str) -> set[str]:
     """Names of the files in a folder; none when there is no such folder."""
     fs, p = _fs(spark, path)

@@ -77,6 +77,25 @@ def test_supplier_csv_round_trip(spark, folder):
     assert len(docs) == 2  # one document per supplier
 
 
+def test_supplier_files_on_a_mounted_disk_equal_those_of_sparks_writers(spark, folder, scratch_dir, monkeypatch):
+    # supplier ids and names made up to need escapes in folder names and in CSV
+    lines = daily.run_daily(Tables(spark, folder), _store(spark, Tables(spark, folder)), D, TS)
+    ids = spark.createDataFrame([("A b%c:d/é",), ("x=1 [2]^{3}",), ("q'\"#*?\\",), ("plain",)], "id string")
+    lines = lines.crossJoin(ids).withColumns({"supplier_id": F.col("id"), "product_name": F.expr("nullif(product_name, 'x')")}).drop("id").localCheckpoint()
+
+    def written(name):
+        root = os.path.join(scratch_dir, name)
+        supplier_files.write_supplier_csv(lines, f"{root}/csv", D)
+        supplier_files.write_supplier_json(lines, f"{root}/json", D, TS)
+        found = [(os.path.relpath(d, root), f, open(os.path.join(d, f), "rb").read()) for d, _, files in os.walk(root) for f in files if f.startswith(("part", ".part"))]
+        return sorted((d, f.startswith("."), text) for d, f, text in found)
+
+    own = written("own")
+    assert len(own) == 8 and written("own") == own  # one file per supplier and kind, without checksum files, also when written again
+    monkeypatch.setattr(supplier_files, "local_path", lambda *_: None)
+    assert [x for x in written("spark") if not x[1]] == own
+
+
 def test_no_demand_fails_and_backfill_skips(spark, folder):
     t = Tables(spark, folder)
     store = _store(spark, t)
