@@ -10,9 +10,9 @@ import html
 import re
 from dataclasses import dataclass
 
-# What a line belongs to.  PAGE: no known part; MAIN, ARTICLE: the content; TITLES: a header of which only headings count;
-# FRAME: not content, unless a main part or an article lies inside; NOISE: never content.
-PAGE, MAIN, ARTICLE, TITLES, FRAME, NOISE = range(6)
+# What a line belongs to.  PAGE: no known part; MAIN, ARTICLE: the content; PROSE: running text of an article; TITLES: a header of
+# which only headings count; FRAME: not content, unless a main part or an article lies inside; NOISE: never content.
+PAGE, MAIN, ARTICLE, PROSE, TITLES, FRAME, NOISE = range(7)
 
 NAME = r"[a-zA-Z][^\s/>]*+"
 # A comment, a tag with its attributes (a > inside a quoted value does not end it), or a declaration.
@@ -29,6 +29,8 @@ BLOCKS = frozenset(
     "hgroup hr html legend li main menu nav ol optgroup option p pre search section summary table tbody tfoot thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that authors write, while sites build their own parts of an article from lists and plain blocks.
+WRITTEN = HEADINGS | frozenset("p blockquote pre table dl figure".split())
 # An open element of the first kind ends where the next one begins, but not outside the second.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 # An end tag does not reach beyond these.
@@ -49,6 +51,7 @@ ABOUT_OTHERS = frozenset("free has no with without".split())
 class Element:
     name: str
     part: int
+    written: bool
 
 
 def named_part(attributes: str) -> int | None:
@@ -131,6 +134,8 @@ def page_lines(page: str) -> list[tuple[int, str]]:
         tag = MARKUP.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
         inside = parents[-1].part if parents else PAGE
+        if inside == ARTICLE and parents[-1].written:
+            inside = PROSE
         if text and inside < TITLES:
             if inside != part:
                 end_block()
@@ -157,7 +162,8 @@ def page_lines(page: str) -> list[tuple[int, str]]:
                 close(parents, {"p"}, (BLOCKS | SCOPES) - {"p"})
             if name in CLOSES:
                 close(parents, *CLOSES[name])
-            parents.append(Element(name, part_of(name, tag["attributes"], parents)))
+            written = name in WRITTEN or bool(parents) and parents[-1].written
+            parents.append(Element(name, part_of(name, tag["attributes"], parents), written))
     end_block()
     return lines
 

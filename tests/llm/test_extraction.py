@@ -46,6 +46,25 @@ def test_unmarked_pages_lose_what_their_neighbours_share(spark):
     assert all(result[200 + k] == "Home News\n\nCopy\n\nAll rights reserved" for k in range(5))
 
 
+def test_marked_articles_lose_what_the_site_adds_to_them(spark):
+    def page(k, *more):
+        own = "".join(f"<p>Sentence {k} {j}.</p>" for j in range(5))
+        return f"<article><h1>Story {k}</h1><div>Read this aloud</div>{own}<p>Said by all.</p>{''.join(more)}<ul><li>Send by mail<li>Print</ul></article>"
+
+    rows = [(k, f"https://a.org/{k}", page(k)) for k in range(10, 15)]
+    # Articles that were copied, but for one line, keep lists of their own.
+    rows += [(k, f"https://b.org/{k}", page(1, f"<p>Version {k}</p>")) for k in range(20, 23)]
+    result = texts(spark, rows)
+
+    def wanted(k, *more):
+        return [f"Story {k}", *(f"Sentence {k} {j}." for j in range(5)), "Said by all.", *more]
+
+    assert all(result[k].split("\n\n") == wanted(k) for k in range(11, 14))
+    site = ["Read this aloud", "Send by mail", "Print"]
+    for k, lines_of_page in [(10, wanted(10)), (14, wanted(14)), *((k, wanted(1, f"Version {k}")) for k in range(20, 23))]:
+        assert result[k].split("\n\n") == [lines_of_page[0], site[0], *lines_of_page[1:], *site[1:]]
+
+
 def test_neighbours_do_not_depend_on_ranges(spark):
     rows = [(k, f"h{k % 3}", f"/{k:04d}") for k in range(300)] + [(1000 + k, "h1", "/0001") for k in range(200)]
     pages = spark.createDataFrame(rows, "row long, host string, path string")
